@@ -123,8 +123,19 @@ def replace_partitions(spark: SparkSession, batch: DataFrame, trusted_root: str)
     return {"partitions_written": batch.select(*TRUSTED_PARTITIONS).distinct().count()}
 
 
+def stage_partitioned(spark: SparkSession, df: DataFrame, path: str) -> set[Partition]:
+    """Write trusted rows to ``path`` by partition and return the partitions
+    written, read from the folder listing rather than by a Spark job."""
+    write_trusted(df, path, mode="all")
+    return {key for key, _, _ in partition_file_stats(spark, path)}
+
+
 def merge_by_snapshot(
-    spark: SparkSession, batch: DataFrame, trusted_root: str, staging_root: str
+    spark: SparkSession,
+    batch: DataFrame,
+    trusted_root: str,
+    staging_root: str,
+    snapshots: DataFrame | None = None,
 ) -> dict:
     """Upsert ``batch`` into the trusted layer by snapshot.
 
@@ -132,34 +143,43 @@ def merge_by_snapshot(
     batch snapshot is replaced by the batch's rows; rows of other snapshots
     stay, even in partitions the batch writes, so late articles of earlier
     snapshots survive. Replaying the same batch gives the same table.
+
+    Spark jobs: stage the batch by partition, list its snapshots, find where
+    those snapshots live today (two narrow columns, pruned to the batch's
+    categories), stage the merged partitions, then overwrite them.
     """
-    staged = stage(spark, batch.select(*TRUSTED_COLUMNS), f"{staging_root}/batch")
-    snapshots = staged.select("category", "ingestion_timestamp").distinct()
-    snapshot_list = [tuple(r) for r in snapshots.collect()]
+    batch_root = f"{staging_root}/batch"
+    batch_partitions = stage_partitioned(spark, batch, batch_root)
+    staged = read_trusted(spark, batch_root)
+    snapshots_df = staged.select("category", "ingestion_timestamp").distinct()
+    if snapshots is not None:
+        snapshots_df = snapshots_df.union(
+            snapshots.select("category", "ingestion_timestamp")
+        ).distinct()
+    snapshot_list = [tuple(r) for r in snapshots_df.collect()]
     if not snapshot_list:
-        return {"partitions_written": 0, "partitions_emptied": 0, "rows_written": 0}
+        return {"partitions_written": 0, "partitions_emptied": 0}
+    replaced = spark.createDataFrame(
+        snapshot_list, "category string, ingestion_timestamp string"
+    )
     categories = sorted({c for c, _ in snapshot_list})
     existing = read_trusted(spark, trusted_root)
     old_homes = (
         existing.where(F.col("category").isin(categories))
         .select("category", "ingestion_timestamp", *TRUSTED_PARTITIONS[1:])
-        .join(snapshots, ["category", "ingestion_timestamp"], "left_semi")
+        .join(replaced, ["category", "ingestion_timestamp"], "left_semi")
     )
-    batch_partitions = _collect_partitions(staged)
     affected = batch_partitions | _collect_partitions(old_homes)
     kept = existing.where(partition_filter(sorted(affected, key=str))).join(
-        snapshots, ["category", "ingestion_timestamp"], "left_anti"
-    )
-    merged = stage(
-        spark, kept.unionByName(staged), f"{staging_root}/merged"
+        replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
-    written = _collect_partitions(merged)
-    write_trusted(merged, trusted_root, mode="partitions")
+    merged_root = f"{staging_root}/merged"
+    written = stage_partitioned(spark, kept.unionByName(staged), merged_root)
+    write_trusted(read_trusted(spark, merged_root), trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
     return {
         "partitions_written": len(written),
         "partitions_emptied": len(affected - written),
-        "rows_written": staged.count(),
     }
 
 
@@ -194,9 +214,9 @@ def rekey_partitions(spark: SparkSession, trusted_root: str, staging_root: str)
         .select("*", *publication_keys())
         .select(*TRUSTED_COLUMNS)
     )
-    merged = stage(spark, rekeyed, f"{staging_root}/rekeyed")
-    written = _collect_partitions(merged)
-    write_trusted(merged, trusted_root, mode="partitions")
+    rekeyed_root = f"{staging_root}/rekeyed"
+    written = stage_partitioned(spark, rekeyed, rekeyed_root)
+    write_trusted(read_trusted(spark, rekeyed_root), trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
     return {"partitions_written": len(written), "partitions_emptied": len(affected - written)}
 

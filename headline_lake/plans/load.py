@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import publication_instant, run_id, utc_date
-from headline_lake.operators.envelopes import flatten_envelopes, quarantine_reasons
+from headline_lake.operators.envelopes import (
+    flatten_envelopes,
+    parse_envelopes,
+    quarantine_reasons,
+)
 from headline_lake.operators.progress import pending_days
-from headline_lake.plans.lake import Lake, merge_by_snapshot, stage
+from headline_lake.plans.lake import Lake, merge_by_snapshot
 from headline_lake.schemas import DEFAULT_RUN_TS
 from headline_lake.sources.cursors import append_cursor_rows, read_cursor_log
 from headline_lake.sources.raw import read_raw_root
+from headline_lake.sources.trusted import read_trusted
 
 
 @dataclasses.dataclass
@@ -73,16 +78,25 @@ def load_days(
     days: dict[str, list[dt.date]],
     run_ts: dt.datetime,
 ) -> tuple[DataFrame, dict]:
-    """Flatten and merge the raw lines of ``days``; return the staged batch."""
+    """Quarantine, flatten and merge the raw lines of ``days``.
+
+    Returns the staged batch rows and a report. Raw day folders are read
+    twice (quarantine and rows); reading text twice is cheaper than writing
+    and re-reading a staged copy.
+    """
     wanted = {c: [d.isoformat() for d in ds] for c, ds in days.items() if ds}
     lines = read_raw_root(spark, lake.raw, wanted)
-    staged_lines = stage(spark, lines, lake.staging("lines"))
-    quarantine(spark, staged_lines, lake)
-    batch = flatten_envelopes(staged_lines, run_ts)
+    quarantine(spark, lines, lake)
+    batch = flatten_envelopes(lines, run_ts)
     staging = lake.staging("merge")
-    merge_report = merge_by_snapshot(spark, batch, lake.trusted, staging)
-    staged_batch = spark.read.parquet(f"{staging}/batch")
-    return staged_batch, {"lines": staged_lines, **merge_report}
+    snapshots = (
+        parse_envelopes(lines.select("category", "value"))
+        .where("counting")
+        .select("category", "ingestion_timestamp")
+    )
+    merge_report = merge_by_snapshot(spark, batch, lake.trusted, staging, snapshots)
+    staged_batch = read_trusted(spark, f"{staging}/batch")
+    return staged_batch, {"lines": lines, **merge_report}
 
 
 def trusted_cursor_rows(
@@ -135,27 +149,27 @@ def load_incremental(
 
 
 def catch_up(
-    spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS, max_rounds: int = 10_000
+    spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS
 ) -> list[dict]:
     """Repeat the load one ingestion day per category until nothing is
     pending; each round appends its cursors after its data write.
 
-    ``max_rounds`` only guards against a cursor that cannot advance.
+    Pending days are read from the cursors once. Each round moves every
+    category's trusted cursor to its first pending day, which leaves exactly
+    the remaining days pending, so later rounds advance the plan on the
+    driver instead of re-reading state. Stopping after any round and starting
+    again recomputes the plan from the cursors and gives the same table.
     """
+    plan = pending_plan(spark, lake)
     rounds = []
-    for number in range(1, max_rounds + 1):
-        plan = pending_plan(spark, lake)
-        if not plan:
-            break
-        first = {c: [ds[0]] for c, ds in plan.items()}
-        batch, _ = load_days(spark, lake, first, run_ts)
-        append_cursor_rows(
-            trusted_cursor_rows(spark, batch, {c: ds[0] for c, ds in first.items()}, run_ts),
-            lake.state,
-        )
+    number = 0
+    while plan:
+        number += 1
+        first = {c: ds[0] for c, ds in plan.items()}
+        batch, _ = load_days(spark, lake, {c: [d] for c, d in first.items()}, run_ts)
+        append_cursor_rows(trusted_cursor_rows(spark, batch, first, run_ts), lake.state)
         rounds.append({"round": number, "categories": len(first), "rows_written": batch.count()})
-    else:
-        raise RuntimeError("trusted cursors stopped advancing")
+        plan = {c: ds[1:] for c, ds in plan.items() if len(ds) > 1}
     return rounds
 
 

@@ -71,7 +71,11 @@ def process_micro_batch(
             snapshots, ["category", "ingestion_timestamp"], "left_semi"
         )
         merge_by_snapshot(
-            spark, rows.select(*TRUSTED_COLUMNS), lake.trusted, lake.staging(f"epoch{epoch}")
+            spark,
+            rows.select(*TRUSTED_COLUMNS),
+            lake.trusted,
+            lake.staging(f"epoch{epoch}"),
+            snapshots,
         )
         last_days = {
             r["category"]: r["day"]
