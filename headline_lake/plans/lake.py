@@ -123,13 +123,6 @@ def replace_partitions(spark: SparkSession, batch: DataFrame, trusted_root: str)
     return {"partitions_written": batch.select(*TRUSTED_PARTITIONS).distinct().count()}
 
 
-def stage_partitioned(spark: SparkSession, df: DataFrame, path: str) -> set[Partition]:
-    """Write trusted rows to ``path`` by partition and return the partitions
-    written, read from the folder listing rather than by a Spark job."""
-    write_trusted(df, path, mode="all")
-    return {key for key, _, _ in partition_file_stats(spark, path)}
-
-
 def merge_by_snapshot(
     spark: SparkSession,
     batch: DataFrame,
@@ -144,19 +137,22 @@ def merge_by_snapshot(
     stay, even in partitions the batch writes, so late articles of earlier
     snapshots survive. Replaying the same batch gives the same table.
 
-    Spark jobs: stage the batch by partition, list its snapshots, find where
-    those snapshots live today (two narrow columns, pruned to the batch's
-    categories), stage the merged partitions, then overwrite them.
+    Spark jobs: stage the batch, list its snapshots and partitions, find
+    where those snapshots live today (two narrow columns, pruned to the
+    batch's categories), stage the merged partitions, then overwrite them.
+    Staged copies are unpartitioned: only the final write pays for one file
+    per partition.
     """
     batch_root = f"{staging_root}/batch"
-    batch_partitions = stage_partitioned(spark, batch, batch_root)
-    staged = read_trusted(spark, batch_root)
-    snapshots_df = staged.select("category", "ingestion_timestamp").distinct()
+    staged = stage(spark, batch.select(*TRUSTED_COLUMNS), batch_root)
+    batch_keys = staged.select("category", "ingestion_timestamp", "y", "d").distinct().collect()
+    batch_partitions = {(r["category"], r["y"], r["d"]) for r in batch_keys}
+    snapshot_list = sorted({(r["category"], r["ingestion_timestamp"]) for r in batch_keys})
     if snapshots is not None:
-        snapshots_df = snapshots_df.union(
-            snapshots.select("category", "ingestion_timestamp")
-        ).distinct()
-    snapshot_list = [tuple(r) for r in snapshots_df.collect()]
+        snapshot_list = sorted(
+            set(snapshot_list)
+            | {tuple(r) for r in snapshots.select("category", "ingestion_timestamp").distinct().collect()}
+        )
     if not snapshot_list:
         return {"partitions_written": 0, "partitions_emptied": 0}
     replaced = spark.createDataFrame(
@@ -173,9 +169,9 @@ def merge_by_snapshot(
     kept = existing.where(partition_filter(sorted(affected, key=str))).join(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
-    merged_root = f"{staging_root}/merged"
-    written = stage_partitioned(spark, kept.unionByName(staged), merged_root)
-    write_trusted(read_trusted(spark, merged_root), trusted_root, mode="partitions")
+    merged = stage(spark, kept.unionByName(staged), f"{staging_root}/merged")
+    written = _collect_partitions(merged)
+    write_trusted(merged, trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
     return {
         "partitions_written": len(written),
@@ -214,9 +210,9 @@ def rekey_partitions(spark: SparkSession, trusted_root: str, staging_root: str)
         .select("*", *publication_keys())
         .select(*TRUSTED_COLUMNS)
     )
-    rekeyed_root = f"{staging_root}/rekeyed"
-    written = stage_partitioned(spark, rekeyed, rekeyed_root)
-    write_trusted(read_trusted(spark, rekeyed_root), trusted_root, mode="partitions")
+    merged = stage(spark, rekeyed, f"{staging_root}/rekeyed")
+    written = _collect_partitions(merged)
+    write_trusted(merged, trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
     return {"partitions_written": len(written), "partitions_emptied": len(affected - written)}
 

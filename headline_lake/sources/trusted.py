@@ -39,28 +39,33 @@ def write_trusted(df: DataFrame, root: str, mode: str = "partitions") -> None:
         raise ValueError(f"unknown trusted write mode: {mode}")
 
 
+# Separators for a composite partition key; neither occurs in partition values.
+_KEY_SEPARATOR = "\u0001"
+_NULL_KEY = "\u0000"
+
+
+def _partition_key(category, y, d) -> Column:
+    return F.concat_ws(
+        _KEY_SEPARATOR,
+        F.coalesce(category, F.lit(_NULL_KEY)),
+        F.coalesce(y, F.lit(_NULL_KEY)),
+        F.coalesce(d, F.lit(_NULL_KEY)),
+    )
+
+
 def partition_filter(partitions: list[tuple[str, str | None, str | None]]) -> Column:
     """A filter matching the given ``(category, y, d)`` partitions exactly.
 
-    Null ``y`` and ``d`` match null keys. The filter uses only partition
-    columns, so Spark prunes the listing to those folders.
+    Null ``y`` and ``d`` match null keys. The filter is one set-membership
+    test on a key built from partition columns only, so Spark evaluates it
+    against partition values and prunes the listing to those folders.
     """
     if not partitions:
         return F.lit(False)
-    by_category: dict[str, list[tuple[str | None, str | None]]] = {}
-    for category, y, d in partitions:
-        by_category.setdefault(category, []).append((y, d))
-    clauses = []
-    for category, days in sorted(by_category.items()):
-        day_clauses = [
-            F.col("y").eqNullSafe(F.lit(y)) & F.col("d").eqNullSafe(F.lit(d))
-            for y, d in days
-        ]
-        any_day = day_clauses[0]
-        for clause in day_clauses[1:]:
-            any_day = any_day | clause
-        clauses.append((F.col("category") == F.lit(category)) & any_day)
-    result = clauses[0]
-    for clause in clauses[1:]:
-        result = result | clause
-    return result
+    keys = sorted(
+        {
+            _KEY_SEPARATOR.join(_NULL_KEY if v is None else v for v in partition)
+            for partition in partitions
+        }
+    )
+    return _partition_key(F.col("category"), F.col("y"), F.col("d")).isin(keys)
