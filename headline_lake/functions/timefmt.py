@@ -24,12 +24,22 @@ STAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(?:\.(\d+))?([+-]\d{2}
 
 _CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# The common layouts, parsed directly: 'T', at most six fraction digits and an
+# explicit zone for publication times; the stamp layout for envelopes.
+_FAST_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+_FAST_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+_FAST_STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}:\d{2}\z"
+_FAST_STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]xxx"
 
-def _parse_with(text: Column, pattern: str) -> Column:
+
+def _parse_with(
+    text: Column, pattern: str, fast_pattern: str, fast_format: str
+) -> Column:
     """Parse ``text`` matching ``pattern`` into an instant, else null.
 
-    The matched parts are rebuilt into one canonical layout with a six-digit
-    fraction and an explicit offset, then parsed by Spark's strict parser, so
+    Text in the common layout (``fast_pattern``) goes straight to Spark's
+    strict parser. Other matching text is rebuilt into one canonical layout
+    with a six-digit fraction and an explicit offset first. Either way
     impossible dates such as 2024-02-30 or hour 24 give null.
     """
     date = F.regexp_extract(text, pattern, 1)
@@ -39,18 +49,18 @@ def _parse_with(text: Column, pattern: str) -> Column:
     offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
     canonical = F.concat(date, F.lit("T"), clock, F.lit("."), fraction, offset)
     return F.when(
-        text.rlike(pattern), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    )
+        text.rlike(fast_pattern), F.try_to_timestamp(text, F.lit(fast_format))
+    ).when(text.rlike(pattern), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
 def publication_instant(text: Column) -> Column:
     """Instant of an article's ``publishedAt`` text, or null when not ISO-8601."""
-    return _parse_with(text, ISO_INSTANT_PATTERN)
+    return _parse_with(text, ISO_INSTANT_PATTERN, _FAST_ISO_PATTERN, _FAST_ISO_FORMAT)
 
 
 def ingestion_instant(text: Column) -> Column:
     """Instant of an envelope's ``ingestion_timestamp`` text, or null."""
-    return _parse_with(text, STAMP_PATTERN)
+    return _parse_with(text, STAMP_PATTERN, _FAST_STAMP_PATTERN, _FAST_STAMP_FORMAT)
 
 
 def utc_date(ts: Column) -> Column:
