@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import publication_instant, run_day, utc_date
 from headline_lake.operators.envelopes import (
-    ARTICLE_PATHS,
+    article_columns,
+    counting_articles,
     flatten_envelopes,
     parse_envelopes,
     publication_keys,
@@ -33,22 +34,24 @@ def publication_high_water(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_inventory(lines: DataFrame) -> DataFrame:
-    """Profile each raw snapshot (category, ingestion stamp)."""
-    published = F.transform(
-        F.col("articles"),
-        lambda a: publication_instant(F.try_variant_get(a, "$.publishedAt", "string")),
-    )
+    """Profile each raw snapshot (category, ingestion stamp).
+
+    Non-counting lines (null stamp) fall into one group per category that is
+    dropped after aggregation; filtering them first would be pushed below
+    the parse and parse every line twice.
+    """
+    published = F.transform(F.col("articles"), lambda a: publication_instant(a["publishedAt"]))
     per_line = (
         parse_envelopes(lines.select("category", "run", "value"))
-        .where("counting")
         .select(
+            "counting",
             "category",
             "ingestion_timestamp",
             "run",
             F.sha2(F.col("value"), 256).alias("digest"),
             F.coalesce(F.size("articles"), F.lit(0)).alias("n_articles"),
             F.coalesce(
-                F.size(F.filter("articles", lambda a: F.is_variant_null(a))), F.lit(0)
+                F.size(F.filter("articles", lambda a: a.isNull())), F.lit(0)
             ).alias("n_null"),
             "total_results",
             F.array_min(published).alias("min_pub"),
@@ -64,7 +67,8 @@ def snapshot_inventory(lines: DataFrame) -> DataFrame:
         F.max("total_results").alias("declared_total"),
         F.min("min_pub").alias("min_published_utc"),
         F.max("max_pub").alias("max_published_utc"),
-    )
+        F.max("counting").alias("_counting"),
+    ).where("_counting").drop("_counting")
 
 
 def duplicate_raw_lines(lines: DataFrame) -> DataFrame:
@@ -163,24 +167,22 @@ def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
     keys = ["category", "ingestion_timestamp", *ARTICLE_FIELDS]
     raw_rows = (
         parse_envelopes(lines.select("category", "value"))
-        .where("counting")
         .select(
             "category",
             "ingestion_timestamp",
-            F.posexplode_outer("articles").alias("_pos", "_article"),
+            "counting",
+            F.posexplode_outer(counting_articles()).alias("_pos", "_article"),
         )
         .select(
             "category",
             "ingestion_timestamp",
+            "counting",
             "_pos",
-            *(
-                F.try_variant_get("_article", path, "string").alias(name)
-                for name, path in ARTICLE_PATHS
-            ),
+            *article_columns("_article"),
         )
     )
     raw_counts = raw_rows.groupBy(*keys).agg(
-        F.count("_pos").alias("raw_n"), F.lit(True).alias("_lines")
+        F.count("_pos").alias("raw_n"), F.max("counting").alias("_lines")
     )
     trusted_counts = trusted.groupBy(*keys).agg(F.count("*").alias("trusted_n"))
     condition = [raw_counts[k].eqNullSafe(trusted_counts[k]) for k in keys]
@@ -205,6 +207,6 @@ def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
         .when(F.col("_diff") == 0, F.lit("match"))
         .otherwise(F.lit("differs"))
     )
-    return per_snapshot.select(
+    return per_snapshot.where(F.col("ingestion_timestamp").isNotNull()).select(
         "category", "ingestion_timestamp", "raw_rows", "trusted_rows", status.alias("status")
     )

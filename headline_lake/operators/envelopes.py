@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headline_lake.functions.jsontext import (
@@ -27,27 +27,57 @@ from headline_lake.functions.timefmt import (
 )
 from headline_lake.schemas import DEFAULT_RUN_TS, TRUSTED_COLUMNS
 
-# Article fields and their JSON paths inside one array element.
-ARTICLE_PATHS = (
-    ("source_id", "$.source.id"),
-    ("source_name", "$.source.name"),
-    ("author", "$.author"),
-    ("title", "$.title"),
-    ("description", "$.description"),
-    ("url", "$.url"),
-    ("publishedAt", "$.publishedAt"),
+# Top-level article fields other than the nested source.
+ARTICLE_PATHS_FLAT = ("author", "title", "description", "url", "publishedAt")
+
+# Shape of one article element as the feed sends it.
+ARTICLE_STRUCT = (
+    "struct<source: struct<id: string, name: string>, author: string, title: string, "
+    "description: string, url: string, publishedAt: string>"
 )
 
 
+def _element_struct(element: Column) -> Column:
+    """One element read field by field, whatever its JSON shape."""
+    def text(path: str) -> Column:
+        return F.try_variant_get(element, path, "string")
+
+    return F.when(
+        ~F.is_variant_null(element),
+        F.struct(
+            F.struct(text("$.source.id").alias("id"), text("$.source.name").alias("name")).alias(
+                "source"
+            ),
+            *(text(f"$.{name}").alias(name) for name in ARTICLE_PATHS_FLAT),
+        ),
+    )
+
+
+def _articles(parsed: Column) -> Column:
+    """``data.articles`` as ``array<struct>`` when it is an array, else null.
+
+    The whole array is cast from the variant in one step. If some element
+    does not fit the article shape (a string, or a ``source`` that is not an
+    object) that cast fails, and only then is the array read element by
+    element, so odd lines cost more and ordinary lines do not.
+    """
+    direct = F.try_variant_get(parsed, "$.data.articles", f"array<{ARTICLE_STRUCT}>")
+    by_element = F.transform(
+        F.try_variant_get(parsed, "$.data.articles", "array<variant>"), _element_struct
+    )
+    return F.coalesce(direct, by_element)
+
+
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Add parsed envelope columns to raw lines.
 
     Adds ``blank``, ``is_object``, ``ingestion_timestamp`` (text when the
     stamp is a JSON string), ``total_results`` (when an integer), ``articles``
-    (``array<variant>`` when ``data.articles`` is an array) and ``counting``:
-    the line is a JSON object with a string stamp. Only counting lines give
-    trusted rows. The line is parsed once; the parsed value is projected
-    before use so it is not recomputed per column.
+    (``array<struct>`` of article elements when ``data.articles`` is an
+    array; a JSON null element is a null struct) and ``counting``: the line
+    is a JSON object with a string stamp. Only counting lines give trusted
+    rows. The line is parsed once; the parsed value is projected before use
+    so it is not recomputed per column.
     """
     parsed = F.col("_parsed")
     stamp = F.try_variant_get(parsed, "$.metadata.ingestion_timestamp", "variant")
@@ -66,20 +96,29 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
                 F.col("is_object") & variant_is_integer(total),
                 F.try_variant_get(total, "$", "bigint"),
             ).alias("total_results"),
-            F.when(
-                F.col("is_object"),
-                F.try_variant_get(parsed, "$.data.articles", "array<variant>"),
-            ).alias("articles"),
+            F.when(F.col("is_object"), _articles(parsed)).alias("articles"),
         )
         .withColumn("counting", F.col("ingestion_timestamp").isNotNull())
         .drop("_parsed")
     )
 
 
-def _article_columns(element: str) -> list:
+def counting_articles() -> Column:
+    """The article array of counting lines, null for other lines.
+
+    Exploding this instead of filtering on ``counting`` first keeps the
+    filter from being pushed below the parse, which would parse every line
+    twice.
+    """
+    return F.when(F.col("counting"), F.col("articles"))
+
+
+def article_columns(element: str) -> list:
+    """The seven article fields of an exploded element column."""
     return [
-        F.try_variant_get(F.col(element), path, "string").alias(name)
-        for name, path in ARTICLE_PATHS
+        F.col(f"{element}.source.id").alias("source_id"),
+        F.col(f"{element}.source.name").alias("source_name"),
+        *(F.col(f"{element}.{name}").alias(name) for name in ARTICLE_PATHS_FLAT),
     ]
 
 
@@ -100,9 +139,12 @@ def flatten_envelopes(lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
     """
     exploded = (
         parse_envelopes(lines.select("category", "value"))
-        .where("counting")
-        .select("category", "ingestion_timestamp", F.explode("articles").alias("_article"))
-        .select("category", "ingestion_timestamp", *_article_columns("_article"))
+        .select(
+            "category",
+            "ingestion_timestamp",
+            F.explode(counting_articles()).alias("_article"),
+        )
+        .select("category", "ingestion_timestamp", *article_columns("_article"))
     )
     return exploded.select(
         *TRUSTED_COLUMNS[:7],
@@ -136,10 +178,10 @@ def explode_articles(lines: DataFrame) -> DataFrame:
             "run",
             "ingestion_timestamp",
             F.col("position").cast("int").alias("position"),
-            F.is_variant_null("_article").alias("is_null"),
-            F.try_variant_get("_article", "$.title", "string").alias("title"),
-            F.try_variant_get("_article", "$.url", "string").alias("url"),
-            F.try_variant_get("_article", "$.publishedAt", "string").alias("publishedAt"),
+            F.col("_article").isNull().alias("is_null"),
+            F.col("_article.title").alias("title"),
+            F.col("_article.url").alias("url"),
+            F.col("_article.publishedAt").alias("publishedAt"),
         )
     )
 
@@ -161,7 +203,7 @@ def read_envelopes(lines: DataFrame) -> DataFrame:
             "ingestion_timestamp",
             "total_results",
             F.size("articles").cast("int").alias("article_count"),
-            F.exists("articles", lambda a: F.is_variant_null(a)).alias("has_null_element"),
+            F.exists("articles", lambda a: a.isNull()).alias("has_null_element"),
         )
         .withColumn(
             "article_count",
