@@ -11,7 +11,7 @@ two aggregation levels instead of a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import (
@@ -282,3 +282,51 @@ def publication_partitions(trusted: DataFrame) -> DataFrame:
             F.date_format(day, "dd").alias("d"),
         )
     )
+
+
+# Query parameters that only track where a reader came from.
+TRACKING_PARAMETER = r"^(utm_[^=]*|ref)(=|$)"
+
+
+def canonical_url(url: Column) -> Column:
+    """One key for the variants of an article URL.
+
+    Drops the scheme, lower-cases the host, removes tracking parameters
+    (``utm_*``, ``ref``) and the fragment, keeps other parameters in their
+    order, and drops trailing slashes of the path.
+    """
+    base = F.regexp_extract(url, r"^([^?#]*)", 1)
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    no_scheme = F.regexp_replace(base, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.lower(F.regexp_extract(no_scheme, r"^([^/]*)", 1))
+    path = F.regexp_replace(F.regexp_extract(no_scheme, r"^[^/]*(.*)$", 1), r"/+$", "")
+    kept = F.array_join(
+        F.filter(
+            F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER)
+        ),
+        "&",
+    )
+    return F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+
+
+def url_variants(trusted: DataFrame) -> DataFrame:
+    """Articles listed under two or more URL variants, by canonical URL:
+    variant count, sightings, categories and first and last snapshot."""
+    return (
+        trusted.where(F.col("url").isNotNull())
+        .select(
+            canonical_url(F.col("url")).alias("canonical_url"),
+            "url",
+            "category",
+            ingestion_instant(F.col("ingestion_timestamp")).alias("seen_at"),
+        )
+        .groupBy("canonical_url")
+        .agg(
+            F.count_distinct("url").alias("variants"),
+            F.count("*").alias("sightings"),
+            F.sort_array(F.collect_set("category")).alias("categories"),
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+        )
+        .where(F.col("variants") >= 2)
+    )

@@ -9,7 +9,7 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import publication_instant, run_day, utc_date
@@ -155,16 +155,27 @@ def key_problem_counts(problems: DataFrame) -> DataFrame:
     return problems.groupBy("category", "problem").agg(F.count("*").alias("rows"))
 
 
+def article_digest() -> Column:
+    """SHA-256 of the seven article fields, nulls distinct from any text.
+
+    Rows are grouped and joined by snapshot and this digest, so long
+    descriptions are hashed once where they are read instead of being
+    shuffled; two different field tuples share a digest only on a SHA-256
+    collision.
+    """
+    return F.sha2(F.to_json(F.struct(*ARTICLE_FIELDS)), 256)
+
+
 def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
     """Compare per snapshot the rows raw would give with the trusted rows.
 
     Raw lines are parsed once; ``posexplode_outer`` keeps a marker row for a
     counting line without articles, so snapshots with lines but no rows are
-    still seen. Both sides are counted per snapshot and article-field tuple
-    (partial aggregation first), then joined null-safely on the full tuple; a
-    snapshot matches when every tuple has equal counts on both sides.
+    still seen. Both sides are counted per snapshot and article digest
+    (partial aggregation first), then joined on snapshot and digest; a
+    snapshot matches when every digest has equal counts on both sides.
     """
-    keys = ["category", "ingestion_timestamp", *ARTICLE_FIELDS]
+    keys = ["category", "ingestion_timestamp", "_digest"]
     raw_rows = (
         parse_envelopes(lines.select("category", "value"))
         .select(
@@ -180,11 +191,16 @@ def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
             "_pos",
             *article_columns("_article"),
         )
+        .withColumn("_digest", article_digest())
     )
     raw_counts = raw_rows.groupBy(*keys).agg(
         F.count("_pos").alias("raw_n"), F.max("counting").alias("_lines")
     )
-    trusted_counts = trusted.groupBy(*keys).agg(F.count("*").alias("trusted_n"))
+    trusted_counts = (
+        trusted.withColumn("_digest", article_digest())
+        .groupBy(*keys)
+        .agg(F.count("*").alias("trusted_n"))
+    )
     condition = [raw_counts[k].eqNullSafe(trusted_counts[k]) for k in keys]
     joined = raw_counts.join(trusted_counts, condition, "full_outer").select(
         F.coalesce(raw_counts["category"], trusted_counts["category"]).alias("category"),
@@ -210,3 +226,16 @@ def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
     return per_snapshot.where(F.col("ingestion_timestamp").isNotNull()).select(
         "category", "ingestion_timestamp", "raw_rows", "trusted_rows", status.alias("status")
     )
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Bad lines per category, run day and reason, with the runs they came
+    from, to see which runs need attention."""
+    from headline_lake.operators.envelopes import quarantine_reasons
+
+    return (
+        quarantine_reasons(lines)
+        .select("category", run_day(F.col("y"), F.col("d")).alias("day"), "run", "reason")
+        .groupBy("category", "day", "reason")
+        .agg(F.count("*").alias("lines"), F.count_distinct("run").alias("runs"))
+    )

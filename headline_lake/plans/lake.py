@@ -160,8 +160,12 @@ def merge_by_snapshot(
     )
     categories = sorted({c for c, _ in snapshot_list})
     existing = read_trusted(spark, trusted_root)
+    stamps = sorted({stamp for _, stamp in snapshot_list})
+    # The stamp list reaches the Parquet reader, whose row-group statistics
+    # and dictionaries skip data of other snapshots; the semi-join is exact.
     old_homes = (
         existing.where(F.col("category").isin(categories))
+        .where(F.col("ingestion_timestamp").isin(stamps))
         .select("category", "ingestion_timestamp", *TRUSTED_PARTITIONS[1:])
         .join(replaced, ["category", "ingestion_timestamp"], "left_semi")
     )

@@ -107,6 +107,11 @@ def _read_quarantine(spark: SparkSession, lake: lake_plans.Lake) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad raw lines per category, run day and reason."""
+    return audits.quarantine_summary(_raw(spark, tables_dir))
+
+
 def publication_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest UTC publication date and row count per category."""
     return audits.publication_high_water(_raw(spark, tables_dir))
@@ -259,6 +264,11 @@ def latest_article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.latest_article_versions(_trusted(spark, tables_dir))
 
 
+def url_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles listed under several URL variants, by canonical URL."""
+    return analytics.url_variants(_trusted(spark, tables_dir))
+
+
 def cross_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.cross_listed_articles(_trusted(spark, tables_dir))
 
