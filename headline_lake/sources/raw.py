@@ -21,11 +21,12 @@ def write_raw(envelopes: DataFrame, root: str) -> None:
     ``envelopes`` has ``category, y, d, run, value``. Dynamic partition
     overwrite replaces exactly the run partitions present in the batch, so a
     rerun of a run replaces its lines and leaves every other run untouched.
-    Rows are clustered by run partition first so each run lands as few files.
+    Rows are rebalanced by run partition first so each run lands as few
+    files, while adaptive execution splits an oversized run across tasks.
     """
     (
         envelopes.select("value", *RAW_PARTITIONS)
-        .repartition(*RAW_PARTITIONS)
+        .hint("rebalance", *RAW_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("encoding", "UTF-8")

@@ -24,10 +24,12 @@ def write_trusted(df: DataFrame, root: str, mode: str = "partitions") -> None:
     ``mode="partitions"`` replaces exactly the partitions present in ``df``
     and leaves all others as they are (dynamic partition overwrite);
     ``mode="append"`` adds files; ``mode="all"`` replaces the whole table.
-    Rows are clustered by partition first, so each partition is written by
-    one task and lands as one file, however many input splits fed it.
+    Rows are rebalanced by partition first: with adaptive execution a small
+    partition lands as one file, and a hot one (a day holding a third of the
+    rows, or the null partition of unparseable dates) is split across tasks
+    instead of loading one task.
     """
-    rows = df.select(*TRUSTED_COLUMNS).repartition(*TRUSTED_PARTITIONS)
+    rows = df.select(*TRUSTED_COLUMNS).hint("rebalance", *TRUSTED_PARTITIONS)
     writer = rows.write.partitionBy(*TRUSTED_PARTITIONS)
     if mode == "append":
         writer.mode("append").parquet(root)

@@ -1,8 +1,6 @@
 """Replays, crashes, catch-up and stream restarts leave the trusted layer as
 one clean load would."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from headline_lake.operators.envelopes import flatten_envelopes

@@ -3,8 +3,6 @@ injected transport."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from headline_lake.operators.responses import (
     classify_responses,
     request_outcomes,
