@@ -17,7 +17,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # transport(request, timeout_seconds) -> (status_code, body, error)
 Transport = Callable[[dict, float], tuple]
@@ -27,6 +27,30 @@ RESPONSE_SCHEMA = (
     "attempt int, requested_at timestamp, status_code int, body string, error string"
 )
 
+def build_requests(
+    spark: SparkSession,
+    categories: list[str],
+    run_ts: dt.datetime,
+    pages: int = 1,
+    first_request_id: int = 1,
+) -> DataFrame:
+    """One request per category and page of one run.
+
+    Rows carry ``request_id, run, run_ts, category, page``; the service URL
+    and key belong to the transport and never enter the table.
+    """
+    clock = run_ts.astimezone(dt.timezone.utc)
+    run = clock.strftime("%Y%m%dT%H%M%S")
+    rows = [
+        (first_request_id + i * pages + page - 1, run, clock, category, page)
+        for i, category in enumerate(categories)
+        for page in range(1, pages + 1)
+    ]
+    return spark.createDataFrame(
+        rows, "request_id bigint, run string, run_ts timestamp, category string, page int"
+    )
+
+
 def fetch_snapshots(
     requests: DataFrame,
     transport: Transport,

@@ -154,7 +154,7 @@ def merge_by_snapshot(
             | {tuple(r) for r in snapshots.select("category", "ingestion_timestamp").distinct().collect()}
         )
     if not snapshot_list:
-        return {"partitions_written": 0, "partitions_emptied": 0}
+        return {"partitions_written": 0, "partitions_emptied": 0, "batch_partitions": set()}
     replaced = spark.createDataFrame(
         snapshot_list, "category string, ingestion_timestamp string"
     )
@@ -180,6 +180,7 @@ def merge_by_snapshot(
     return {
         "partitions_written": len(written),
         "partitions_emptied": len(affected - written),
+        "batch_partitions": batch_partitions,
     }
 
 

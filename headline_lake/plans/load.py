@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_lake.functions.timefmt import publication_instant, run_id, utc_date
 from headline_lake.operators.envelopes import (
     flatten_envelopes,
     parse_envelopes,
@@ -25,7 +24,7 @@ from headline_lake.operators.envelopes import (
 from headline_lake.operators.progress import pending_days
 from headline_lake.plans.lake import Lake, merge_by_snapshot
 from headline_lake.schemas import DEFAULT_RUN_TS
-from headline_lake.sources.cursors import append_cursor_rows, read_cursor_log
+from headline_lake.sources.cursors import append_cursor_rows, cursor_rows, read_cursor_log
 from headline_lake.sources.raw import read_raw_root
 from headline_lake.sources.trusted import read_trusted
 
@@ -99,29 +98,38 @@ def load_days(
     return staged_batch, {"lines": lines, **merge_report}
 
 
+def latest_publication_days(partitions: set) -> dict[str, dt.date]:
+    """Latest UTC publication day per category from ``(category, y, d)``
+    partition keys; ``y`` and ``d`` are the UTC month and day of
+    ``publishedAt``, so this is the latest publication date of the rows."""
+    latest: dict[str, dt.date] = {}
+    for category, y, d in partitions:
+        if y is None or d is None:
+            continue
+        day = dt.date(int(y[:4]), int(y[5:7]), int(d))
+        if category not in latest or day > latest[category]:
+            latest[category] = day
+    return latest
+
+
 def trusted_cursor_rows(
     spark: SparkSession,
-    batch: DataFrame,
+    batch_partitions: set,
     last_days: dict[str, dt.date],
     run_ts: dt.datetime,
 ) -> DataFrame:
     """One trusted cursor row per category: its last loaded day and the
-    latest UTC publication date among its batch rows."""
-    cursor_days = spark.createDataFrame(
-        sorted(last_days.items()), "category string, cursor_date date"
-    )
-    latest = batch.groupBy("category").agg(
-        utc_date(F.max(publication_instant(F.col("publishedAt")))).alias(
-            "max_published_date"
-        )
-    )
-    return cursor_days.join(latest, "category", "left").select(
-        F.lit("trusted").alias("layer"),
-        "category",
-        "cursor_date",
-        run_id(F.lit(run_ts).cast("timestamp")).alias("run"),
-        "max_published_date",
-        F.lit(run_ts).cast("timestamp").alias("written_at"),
+    latest UTC publication date among its batch rows (null when none)."""
+    published = latest_publication_days(batch_partitions)
+    written_at = run_ts.astimezone(dt.timezone.utc)
+    run = written_at.strftime("%Y%m%dT%H%M%S")
+    return cursor_rows(
+        spark,
+        [
+            ("trusted", category, day, run, published.get(category))
+            for category, day in sorted(last_days.items())
+        ],
+        written_at,
     )
 
 
@@ -138,7 +146,9 @@ def load_incremental(
         return []
     batch, report = load_days(spark, lake, plan, run_ts)
     append_cursor_rows(
-        trusted_cursor_rows(spark, batch, {c: ds[-1] for c, ds in plan.items()}, run_ts),
+        trusted_cursor_rows(
+            spark, report["batch_partitions"], {c: ds[-1] for c, ds in plan.items()}, run_ts
+        ),
         lake.state,
     )
     lines = _per_category_counts(report["lines"])
@@ -166,8 +176,10 @@ def catch_up(
     while plan:
         number += 1
         first = {c: ds[0] for c, ds in plan.items()}
-        batch, _ = load_days(spark, lake, {c: [d] for c, d in first.items()}, run_ts)
-        append_cursor_rows(trusted_cursor_rows(spark, batch, first, run_ts), lake.state)
+        batch, report = load_days(spark, lake, {c: [d] for c, d in first.items()}, run_ts)
+        append_cursor_rows(
+            trusted_cursor_rows(spark, report["batch_partitions"], first, run_ts), lake.state
+        )
         rounds.append({"round": number, "categories": len(first), "rows_written": batch.count()})
         plan = {c: ds[1:] for c, ds in plan.items() if len(ds) > 1}
     return rounds

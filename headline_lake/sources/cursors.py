@@ -41,3 +41,24 @@ def cursor_rows(
     return spark.createDataFrame(
         [(*entry, written_at) for entry in entries], CURSOR_SCHEMA
     )
+
+
+def read_plain_cursor_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Read ``<category>/cursor.txt`` files of one layer's folder as
+    ``path, layer, category, body`` rows, one per file, ready for
+    :func:`headline_lake.operators.progress.parse_cursor_files`. A category
+    without a file has no row: it has no cursor."""
+    path = F.col("_metadata.file_path")
+    return (
+        spark.read.option("wholetext", "true")
+        .text(f"{root.rstrip('/')}/*/cursor.txt")
+        .select(
+            F.concat(
+                F.lit(f"{layer}/"), F.regexp_extract(path, r"/([^/]+)/cursor\.txt$", 1),
+                F.lit("/cursor.txt"),
+            ).alias("path"),
+            F.lit(layer).alias("layer"),
+            F.regexp_extract(path, r"/([^/]+)/cursor\.txt$", 1).alias("category"),
+            F.col("value").alias("body"),
+        )
+    )

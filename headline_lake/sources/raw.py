@@ -82,3 +82,30 @@ def _existing_day_paths(
 def raw_lines(df: DataFrame) -> DataFrame:
     """Normalise a raw table to ``category, y, d, run, value``."""
     return df.select(*(F.col(c).cast("string") for c in RAW_PARTITIONS), F.col("value"))
+
+
+# Plain layout: <category>/y=<yyyy-MM>/d=<dd>/data_<run>.json
+_PLAIN_PATH = r"/([^/]+)/y=([^/]+)/d=([^/]+)/data_([^/]+)\.json$"
+
+
+def read_plain_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Read raw lines stored one object per run under
+    ``<category>/y=<yyyy-MM>/d=<dd>/data_<run>.json``.
+
+    The folders are not ``key=value`` at every level, so partition discovery
+    is off (recursive lookup) and the values come from each file's path.
+    """
+    path = F.col("_metadata.file_path")
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "data_*.json")
+        .option("lineSep", "\n")
+        .text(root)
+        .select(
+            F.regexp_extract(path, _PLAIN_PATH, 1).alias("category"),
+            F.regexp_extract(path, _PLAIN_PATH, 2).alias("y"),
+            F.regexp_extract(path, _PLAIN_PATH, 3).alias("d"),
+            F.regexp_extract(path, _PLAIN_PATH, 4).alias("run"),
+            F.col("value"),
+        )
+    )

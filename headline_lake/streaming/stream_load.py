@@ -70,7 +70,7 @@ def process_micro_batch(
         rows = spark.read.parquet(rows_root).join(
             snapshots, ["category", "ingestion_timestamp"], "left_semi"
         )
-        merge_by_snapshot(
+        report = merge_by_snapshot(
             spark,
             rows.select(*TRUSTED_COLUMNS),
             lake.trusted,
@@ -87,8 +87,10 @@ def process_micro_batch(
             if r["day"] is not None
         }
         if last_days:
-            batch = spark.read.parquet(rows_root).where(F.col("epoch") == epoch)
-            append_cursor_rows(trusted_cursor_rows(spark, batch, last_days, run_ts), lake.state)
+            append_cursor_rows(
+                trusted_cursor_rows(spark, report["batch_partitions"], last_days, run_ts),
+                lake.state,
+            )
     finally:
         lines.unpersist()
 
