@@ -91,3 +91,27 @@ def ingest_responses(
     if failed and strict:
         raise IngestFailed(failed, result)
     return result
+
+
+def fetch_and_land(
+    spark: SparkSession,
+    lake: Lake,
+    categories: list[str],
+    run_ts: dt.datetime,
+    transport,
+    pages: int = 1,
+    timeout: float = 30.0,
+    pause: float = 3.0,
+    partitions: int | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """One fetch run: build requests, call the service on executors (one
+    retry per failed request), stage the answers once so no action repeats
+    a call, land accepted payloads, move raw cursors, and raise naming the
+    categories that still failed."""
+    from headline_lake.plans.fetch import build_requests, fetch_snapshots
+
+    requests = build_requests(spark, categories, run_ts, pages)
+    answers = fetch_snapshots(requests, transport, timeout, pause, partitions=partitions)
+    staged = stage(spark, answers, lake.staging("responses"))
+    return ingest_responses(spark, staged, lake, run_ts, strict)
