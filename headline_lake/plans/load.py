@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_lake.functions.timefmt import run_day
 from headline_lake.operators.envelopes import (
     flatten_envelopes,
     parse_envelopes,
@@ -195,7 +196,7 @@ def reload_range(
     """Rebuild the snapshots of run days ``since``..``until`` from raw,
     without reading or moving cursors."""
     days = landed_days(spark, lake.raw).select(
-        "category", F.to_date(F.concat_ws("-", "y", "d")).alias("day")
+        "category", run_day(F.col("y"), F.col("d")).alias("day")
     )
     in_range = days.where(F.col("day").between(F.lit(since), F.lit(until))).collect()
     plan: dict[str, list[dt.date]] = {}

@@ -403,7 +403,7 @@ def load_trusted_stream(
     spark: SparkSession,
     tables_dir: str,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Load every landed raw file through a restartable stream."""
     lake = lake_plans.stage_tables(spark, tables_dir, "stream", cursors=False)

@@ -99,9 +99,10 @@ def load_stream(
     spark: SparkSession,
     lake: Lake,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
-    """Process every raw file present, in micro-batches, then stop."""
+    """Process every raw file present, in micro-batches of at most
+    ``max_files_per_trigger`` files, then stop."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
