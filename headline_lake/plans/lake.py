@@ -52,6 +52,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def snapshot_index(self) -> str:
+        return f"{self.root}/state/snapshot_index"
+
     def staging(self, purpose: str) -> str:
         return f"{self.root}/staging/{purpose}-{uuid.uuid4().hex}"
 
@@ -113,22 +117,80 @@ def _sql_literal(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_partitions(spark: SparkSession, batch: DataFrame, trusted_root: str) -> dict:
+def replace_partitions(
+    spark: SparkSession, batch: DataFrame, trusted_root: str, index_root: str | None = None
+) -> dict:
     """Write the batch, replacing every partition it touches wholesale.
 
     This is the plain overwrite mode: older rows of touched partitions are
     gone, late articles included. Untouched partitions are not rewritten.
     """
     write_trusted(batch, trusted_root, mode="partitions")
+    if index_root is not None:
+        append_snapshot_index(batch, index_root)
     return {"partitions_written": batch.select(*TRUSTED_PARTITIONS).distinct().count()}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def append_snapshot_index(df: DataFrame, index_root: str) -> None:
+    """Record which partitions hold rows of which snapshots.
+
+    The index has one row per ``(category, ingestion_timestamp, y, d)``; it
+    is append-only, so it may list a partition that no longer holds a
+    snapshot's rows, never the reverse. Merges use it to find candidate
+    partitions instead of scanning the trusted table.
+    """
+    df.select("category", "ingestion_timestamp", "y", "d").distinct().coalesce(1).write.mode(
+        "append"
+    ).parquet(index_root)
+
+
+def _snapshot_homes(
+    spark: SparkSession,
+    existing: DataFrame,
+    replaced: DataFrame,
+    categories: list[str],
+    stamps: list[str],
+    index_root: str | None,
+) -> set[Partition]:
+    """Partitions that hold rows of the replaced snapshots today."""
+    candidates = existing
+    if index_root is not None and _exists(spark, index_root):
+        listed = _collect_partitions(
+            spark.read.schema(
+                "category string, ingestion_timestamp string, y string, d string"
+            )
+            .parquet(index_root)
+            .where(F.col("category").isin(categories))
+            .where(F.col("ingestion_timestamp").isin(stamps))
+            .join(replaced, ["category", "ingestion_timestamp"], "left_semi")
+        )
+        if not listed:
+            return set()
+        candidates = existing.where(partition_filter(sorted(listed, key=str)))
+    # The stamp list reaches the Parquet reader, whose row-group statistics
+    # and dictionaries skip data of other snapshots; the semi-join is exact.
+    return _collect_partitions(
+        candidates.where(F.col("category").isin(categories))
+        .where(F.col("ingestion_timestamp").isin(stamps))
+        .select("category", "ingestion_timestamp", *TRUSTED_PARTITIONS[1:])
+        .join(replaced, ["category", "ingestion_timestamp"], "left_semi")
+    )
+
+
 def merge_by_snapshot(
     spark: SparkSession,
     batch: DataFrame,
     trusted_root: str,
     staging_root: str,
     snapshots: DataFrame | None = None,
+    index_root: str | None = None,
 ) -> dict:
     """Upsert ``batch`` into the trusted layer by snapshot.
 
@@ -161,15 +223,8 @@ def merge_by_snapshot(
     categories = sorted({c for c, _ in snapshot_list})
     existing = read_trusted(spark, trusted_root)
     stamps = sorted({stamp for _, stamp in snapshot_list})
-    # The stamp list reaches the Parquet reader, whose row-group statistics
-    # and dictionaries skip data of other snapshots; the semi-join is exact.
-    old_homes = (
-        existing.where(F.col("category").isin(categories))
-        .where(F.col("ingestion_timestamp").isin(stamps))
-        .select("category", "ingestion_timestamp", *TRUSTED_PARTITIONS[1:])
-        .join(replaced, ["category", "ingestion_timestamp"], "left_semi")
-    )
-    affected = batch_partitions | _collect_partitions(old_homes)
+    homes = _snapshot_homes(spark, existing, replaced, categories, stamps, index_root)
+    affected = batch_partitions | homes
     kept = existing.where(partition_filter(sorted(affected, key=str))).join(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
@@ -177,6 +232,14 @@ def merge_by_snapshot(
     written = _collect_partitions(merged)
     write_trusted(merged, trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
+    if index_root is not None:
+        append_snapshot_index(
+            spark.createDataFrame(
+                [tuple(r) for r in batch_keys],
+                "category string, ingestion_timestamp string, y string, d string",
+            ),
+            index_root,
+        )
     return {
         "partitions_written": len(written),
         "partitions_emptied": len(affected - written),
@@ -184,7 +247,9 @@ def merge_by_snapshot(
     }
 
 
-def rekey_partitions(spark: SparkSession, trusted_root: str, staging_root: str) -> dict:
+def rekey_partitions(
+    spark: SparkSession, trusted_root: str, staging_root: str, index_root: str | None = None
+) -> dict:
     """Move rows to the partitions their publication time calls for.
 
     Only partitions that lose or gain rows are rewritten: a row that moves
@@ -219,6 +284,8 @@ def rekey_partitions(spark: SparkSession, trusted_root: str, staging_root: str)
     written = _collect_partitions(merged)
     write_trusted(merged, trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
+    if index_root is not None:
+        append_snapshot_index(merged, index_root)
     return {"partitions_written": len(written), "partitions_emptied": len(affected - written)}
 
 
@@ -317,6 +384,7 @@ def stage_tables(
         write_raw(raw_lines(read_table(spark, tables_dir, "raw_envelopes")), lake.raw)
     if trusted:
         write_trusted(read_table(spark, tables_dir, "trusted_articles"), lake.trusted, mode="all")
+        append_snapshot_index(read_trusted(spark, lake.trusted), lake.snapshot_index)
     if cursors:
         append_cursor_rows(read_table(spark, tables_dir, "cursor_log"), lake.state)
     return lake

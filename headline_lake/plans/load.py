@@ -94,7 +94,9 @@ def load_days(
         .where("counting")
         .select("category", "ingestion_timestamp")
     )
-    merge_report = merge_by_snapshot(spark, batch, lake.trusted, staging, snapshots)
+    merge_report = merge_by_snapshot(
+        spark, batch, lake.trusted, staging, snapshots, lake.snapshot_index
+    )
     staged_batch = read_trusted(spark, f"{staging}/batch")
     return staged_batch, {"lines": lines, **merge_report}
 

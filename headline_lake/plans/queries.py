@@ -371,7 +371,9 @@ def merge_trusted_batch(
     batch = envelopes.flatten_envelopes(
         _run_days_between(_raw(spark, tables_dir), since, until), run_ts
     )
-    lake_plans.merge_by_snapshot(spark, batch, lake.trusted, lake.staging("merge"))
+    lake_plans.merge_by_snapshot(
+        spark, batch, lake.trusted, lake.staging("merge"), index_root=lake.snapshot_index
+    )
     return read_trusted(spark, lake.trusted)
 
 
@@ -388,14 +390,16 @@ def replace_trusted_partitions(
         _run_days_between(_raw(spark, tables_dir), since, until), run_ts
     )
     staged = lake_plans.stage(spark, batch, lake.staging("batch"))
-    lake_plans.replace_partitions(spark, staged, lake.trusted)
+    lake_plans.replace_partitions(spark, staged, lake.trusted, lake.snapshot_index)
     return read_trusted(spark, lake.trusted)
 
 
 def repair_trusted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move rows to the partitions their publication time calls for."""
     lake = lake_plans.stage_tables(spark, tables_dir, "repair", raw=False, cursors=False)
-    lake_plans.rekey_partitions(spark, lake.trusted, lake.staging("repair"))
+    lake_plans.rekey_partitions(
+        spark, lake.trusted, lake.staging("repair"), lake.snapshot_index
+    )
     return read_trusted(spark, lake.trusted)
 
 

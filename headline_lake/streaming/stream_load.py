@@ -76,6 +76,7 @@ def process_micro_batch(
             lake.trusted,
             lake.staging(f"epoch{epoch}"),
             snapshots,
+            lake.snapshot_index,
         )
         last_days = {
             r["category"]: r["day"]
