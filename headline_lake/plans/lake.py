@@ -383,8 +383,9 @@ def stage_tables(
     if raw:
         write_raw(raw_lines(read_table(spark, tables_dir, "raw_envelopes")), lake.raw)
     if trusted:
-        write_trusted(read_table(spark, tables_dir, "trusted_articles"), lake.trusted, mode="all")
-        append_snapshot_index(read_trusted(spark, lake.trusted), lake.snapshot_index)
+        rows = read_table(spark, tables_dir, "trusted_articles")
+        write_trusted(rows, lake.trusted, mode="all")
+        append_snapshot_index(rows, lake.snapshot_index)
     if cursors:
         append_cursor_rows(read_table(spark, tables_dir, "cursor_log"), lake.state)
     return lake
