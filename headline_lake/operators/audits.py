@@ -19,6 +19,7 @@ from headline_lake.operators.envelopes import (
     flatten_envelopes,
     parse_envelopes,
     publication_keys,
+    quarantine_reasons,
 )
 from headline_lake.schemas import ARTICLE_FIELDS, TRUSTED_COLUMNS
 
@@ -231,8 +232,6 @@ def reconcile_raw_trusted(lines: DataFrame, trusted: DataFrame) -> DataFrame:
 def quarantine_summary(lines: DataFrame) -> DataFrame:
     """Bad lines per category, run day and reason, with the runs they came
     from, to see which runs need attention."""
-    from headline_lake.operators.envelopes import quarantine_reasons
-
     return (
         quarantine_reasons(lines)
         .select("category", run_day(F.col("y"), F.col("d")).alias("day"), "run", "reason")

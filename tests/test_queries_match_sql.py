@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns, on
+"""Every query with expected-result SQL returns exactly what the SQL returns, on
 the regular tables and on the small tables with nulls, repeats and odd
 values."""
 
