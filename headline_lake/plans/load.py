@@ -162,7 +162,10 @@ def load_incremental(
 
 
 def catch_up(
-    spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    lake: Lake,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    max_rounds: int | None = None,
 ) -> list[dict]:
     """Repeat the load one ingestion day per category until nothing is
     pending; each round appends its cursors after its data write.
@@ -170,13 +173,14 @@ def catch_up(
     Pending days are read from the cursors once. Each round moves every
     category's trusted cursor to its first pending day, which leaves exactly
     the remaining days pending, so later rounds advance the plan on the
-    driver instead of re-reading state. Stopping after any round and starting
-    again recomputes the plan from the cursors and gives the same table.
+    driver instead of re-reading state. Stopping after any round (or after
+    ``max_rounds``) and starting again recomputes the plan from the cursors
+    and gives the same table.
     """
     plan = pending_plan(spark, lake)
     rounds = []
     number = 0
-    while plan:
+    while plan and (max_rounds is None or number < max_rounds):
         number += 1
         first = {c: ds[0] for c, ds in plan.items()}
         batch, report = load_days(spark, lake, {c: [d] for c, d in first.items()}, run_ts)

@@ -52,6 +52,17 @@ def test_catch_up_equals_one_load(spark, data_root):
     compare(queries.catch_up_trusted(spark, tables_dir), tables_dir, "catch_up_trusted")
 
 
+def test_catch_up_stopped_and_resumed(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    lake = lake_plans.stage_tables(spark, tables_dir, "catch-up-resume")
+    first = load_plans.catch_up(spark, lake, DEFAULT_RUN_TS, max_rounds=3)
+    assert len(first) == 3
+    rest = load_plans.catch_up(spark, lake, DEFAULT_RUN_TS)
+    assert rest and rest[0]["round"] == 1
+    assert load_plans.pending_plan(spark, lake) == {}
+    compare(read_trusted(spark, lake.trusted), tables_dir, "catch_up_trusted")
+
+
 def test_stream_restart_reads_only_new_files(spark, data_root):
     tables_dir = f"{data_root}/odd"
     lines = raw_lines(read_table(spark, tables_dir, "raw_envelopes"))
