@@ -79,14 +79,8 @@ def read_raw(
         ]
         if not wanted:
             return envelopes.read_envelopes(lines.limit(0))
-        chosen = F.lit(False)
-        for category, day in wanted:
-            chosen = chosen | (
-                (F.col("category") == category)
-                & (F.col("y") == day[:7])
-                & (F.col("d") == day[8:10])
-            )
-        lines = lines.where(chosen)
+        keys = sorted({f"{category}/{day[:7]}/{day[8:10]}" for category, day in wanted})
+        lines = lines.where(F.concat_ws("/", "category", "y", "d").isin(keys))
     return envelopes.read_envelopes(lines)
 
 
