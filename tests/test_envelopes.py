@@ -82,3 +82,24 @@ def test_quarantine_reasons(spark):
         ("run7", "unparseable"),
         ("run8", "unparseable"),
     ]
+
+
+def test_read_raw_reads_only_chosen_days(spark, data_root):
+    import duckdb
+
+    from headline_lake.plans.queries import read_raw
+
+    tables_dir = f"{data_root}/sf0.01"
+    first = duckdb.sql(
+        f"SELECT category, y, d FROM read_parquet('{tables_dir}/raw_envelopes.parquet') "
+        "ORDER BY category, y, d LIMIT 1"
+    ).fetchall()[0]
+    days = {first[0]: [f"{first[1]}-{first[2]}", "1999-01-01"], "no-such-category": ["2024-03-05"]}
+    rows = read_raw(spark, tables_dir, days).collect()
+    expected = duckdb.sql(
+        f"SELECT count(*) FROM read_parquet('{tables_dir}/raw_envelopes.parquet') "
+        f"WHERE category = '{first[0]}' AND y = '{first[1]}' AND d = '{first[2]}' "
+        "AND NOT regexp_full_match(value, '\\s*')"
+    ).fetchall()[0][0]
+    assert len(rows) == expected
+    assert {(r.category, r.y, r.d) for r in rows} == {first}
