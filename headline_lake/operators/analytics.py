@@ -167,6 +167,34 @@ def top_sources_per_category(trusted: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def outlet_share_per_day(trusted: DataFrame) -> DataFrame:
+    """Each outlet's share of a category's sightings per UTC publication day.
+
+    Sightings are counted per (category, day, outlet) with partial
+    aggregation; the day totals come from a window over those counts, one
+    row per outlet, never over articles. A null outlet name is its own
+    outlet.
+    """
+    counts = (
+        trusted.select(
+            "category",
+            "source_name",
+            utc_date(publication_instant(F.col("publishedAt"))).alias("published_date"),
+        )
+        .where(F.col("published_date").isNotNull())
+        .groupBy("category", "published_date", "source_name")
+        .agg(F.count("*").alias("sightings"))
+    )
+    day = Window.partitionBy("category", "published_date")
+    return counts.select(
+        "category",
+        "published_date",
+        "source_name",
+        "sightings",
+        F.sum("sightings").over(day).alias("day_sightings"),
+    ).withColumn("share", F.col("sightings") / F.col("day_sightings"))
+
+
 def _publication_days(trusted: DataFrame) -> DataFrame:
     return trusted.select(
         "category",

@@ -279,6 +279,10 @@ def top_sources_per_category(spark: SparkSession, tables_dir: str, k: int = 10)
     return analytics.top_sources_per_category(_trusted(spark, tables_dir), k)
 
 
+def outlet_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.outlet_share_per_day(_trusted(spark, tables_dir))
+
+
 def distinct_articles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.distinct_articles_per_day(_trusted(spark, tables_dir))
 
