@@ -29,11 +29,16 @@ def _trimmed(text: Column) -> Column:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one complete JSON object.
 
-    ``parsed`` must be ``try_parse_json(text)``.
+    ``parsed`` must be ``try_parse_json(text)``. Spark's parsers stop after
+    the first value, so text such as ``{"a":1} {"b":2}`` also parses; wrapped
+    in brackets it is no longer a one-element array, which a streaming
+    length count detects without building any value. That count runs only
+    for text that passed the cheaper checks.
     """
     trimmed = _trimmed(text)
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce(
-        parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
+        parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}") & one_value,
         F.lit(False),
     )
 

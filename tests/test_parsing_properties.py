@@ -2,12 +2,14 @@
 the same rules on generated text, valid and not."""
 
 import datetime as dt
+import json
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from headline_lake.functions.jsontext import is_json_object
 from headline_lake.functions.timefmt import ingestion_instant, publication_instant
 
 ISO = re.compile(
@@ -69,3 +71,46 @@ def test_parsers_match_python_rules(spark, samples):
     for row in rows:
         assert row.pub == _python_instant(row.t, ISO, zone_required=False), row.t
         assert row.ing == _python_instant(row.t, STAMP, zone_required=True), row.t
+
+
+def _python_is_object(text):
+    def reject(constant):
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=reject), dict)
+    except ValueError:
+        return False
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-(10**12), 10**12) | st.text(max_size=5),
+    lambda children: st.lists(children, max_size=3)
+    | st.dictionaries(st.text(max_size=3), children, max_size=3),
+    max_leaves=8,
+)
+
+
+def _mutate(pair):
+    value, cut, tail, pad = pair
+    text = json.dumps(value, ensure_ascii=cut % 2 == 0)
+    if cut % 5 == 1:
+        text = text[: max(0, len(text) - 1 - cut % 7)]
+    return pad + text + tail + pad
+
+
+mutated = st.tuples(
+    json_values,
+    st.integers(0, 50),
+    st.sampled_from(["", " ", "\n", " x", ' {"b": 1}', ", {}", "]", "}"]),
+    st.sampled_from(["", " ", "\t\r\n"]),
+).map(_mutate)
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(mutated, min_size=400, max_size=400))
+def test_json_object_check_matches_strict_python(spark, samples):
+    df = spark.createDataFrame([(t,) for t in samples], "t string")
+    rows = df.select("t", is_json_object(F.col("t"), F.try_parse_json("t")).alias("ok")).collect()
+    for row in rows:
+        assert row.ok == _python_is_object(row.t), row.t
