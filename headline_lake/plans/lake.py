@@ -205,10 +205,10 @@ def merge_by_snapshot(
     snapshots survive. Replaying the same batch gives the same table.
 
     Spark jobs: stage the batch, list its snapshots and partitions, find
-    where those snapshots live today (two narrow columns, pruned to the
-    batch's categories), stage the merged partitions, then overwrite them.
-    Staged copies are unpartitioned: only the final write pays for one file
-    per partition.
+    where those snapshots live today (index lookup, then a pruned scan of
+    narrow columns), list which affected partitions keep rows, then
+    overwrite the affected partitions with their kept rows plus the batch in
+    one write.
     """
     batch_root = f"{staging_root}/batch"
     staged = stage(spark, batch.select(*TRUSTED_COLUMNS), batch_root)
@@ -233,9 +233,10 @@ def merge_by_snapshot(
     kept = existing.where(partition_filter(sorted(affected, key=str))).join(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
-    merged = stage(spark, kept.unionByName(staged), f"{staging_root}/merged")
-    written = _collect_partitions(merged)
-    write_trusted(merged, trusted_root, mode="partitions")
+    written = batch_partitions | _collect_partitions(kept)
+    # Dynamic overwrite writes into its own staging folder and swaps
+    # partitions only at commit, so the old rows can be read by the same job.
+    write_trusted(kept.unionByName(staged), trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)
     if index_root is not None:
         append_snapshot_index(
@@ -253,7 +254,7 @@ def merge_by_snapshot(
 
 
 def rekey_partitions(
-    spark: SparkSession, trusted_root: str, staging_root: str, index_root: str | None = None
+    spark: SparkSession, trusted_root: str, index_root: str | None = None
 ) -> dict:
     """Move rows to the partitions their publication time calls for.
 
@@ -283,12 +284,11 @@ def rekey_partitions(
         .select("*", *publication_keys())
         .select(*TRUSTED_COLUMNS)
     )
-    merged = stage(spark, rekeyed, f"{staging_root}/rekeyed")
-    written = _collect_partitions(merged)
-    write_trusted(merged, trusted_root, mode="partitions")
-    truncate_partitions(spark, trusted_root, affected - written)
+    written = _collect_partitions(rekeyed)
     if index_root is not None:
-        append_snapshot_index(merged, index_root)
+        append_snapshot_index(rekeyed, index_root)
+    write_trusted(rekeyed, trusted_root, mode="partitions")
+    truncate_partitions(spark, trusted_root, affected - written)
     return {"partitions_written": len(written), "partitions_emptied": len(affected - written)}
 
 

@@ -395,9 +395,7 @@ def replace_trusted_partitions(
 def repair_trusted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move rows to the partitions their publication time calls for."""
     lake = lake_plans.stage_tables(spark, tables_dir, "repair", raw=False, cursors=False)
-    lake_plans.rekey_partitions(
-        spark, lake.trusted, lake.staging("repair"), lake.snapshot_index
-    )
+    lake_plans.rekey_partitions(spark, lake.trusted, lake.snapshot_index)
     return read_trusted(spark, lake.trusted)
 
 
