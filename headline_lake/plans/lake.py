@@ -320,16 +320,16 @@ def _partition_value(text: str) -> str | None:
     return unquote(text)
 
 
-def compact(
-    spark: SparkSession, trusted_root: str, staging_root: str, target_bytes: int = 128 << 20
-) -> dict:
+def compact(spark: SparkSession, trusted_root: str, target_bytes: int = 128 << 20) -> dict:
     """Rewrite partitions holding more files than their size needs.
 
     A partition of ``b`` bytes needs ``n = ceil(b / target)`` files. Each row
     of a rewritten partition gets a bucket in ``[0, n)`` from a hash of the
     row, and rows are repartitioned by partition and bucket, so a hot
     partition is spread over ``n`` tasks and ends with at most ``n`` files.
-    Rows are never changed, dropped or doubled.
+    Rows are never changed, dropped or doubled. The rewritten partitions are
+    read and overwritten by one job; dynamic overwrite swaps each partition
+    only at commit.
     """
     stats = partition_file_stats(spark, trusted_root)
     plan = {
@@ -353,9 +353,8 @@ def compact(
             "_bucket"
         ),
     )
-    merged = stage(spark, with_bucket, f"{staging_root}/compacted")
     (
-        merged.repartition(*TRUSTED_PARTITIONS, "_bucket")
+        with_bucket.repartition(*TRUSTED_PARTITIONS, "_bucket")
         .drop("_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
