@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_lake.llm import simhash_dedup, tokenizer
+from headline_lake.llm import quality, simhash_dedup, tokenizer, toxicity
 from headline_lake.sources.tables import read_table
 
 
@@ -30,3 +30,31 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality, learning from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(_fold(3) != 1)
+    return quality.score_quality(docs, labels).select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity, learning from three quarters of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(_fold(4) != 2)
+    return toxicity.score_toxicity(docs, labels).select(
+        "doc_id",
+        (_fold(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
