@@ -80,7 +80,8 @@ def link_by_keys(
 ) -> DataFrame:
     """Group the items that share a key and are close.
 
-    ``keyed`` has ``key``, ``id`` and ``sign``, one row per key of an item.
+    ``keyed`` has ``key``, ``id`` and ``sign``, one row per key of an item;
+    without ``sign``, the id takes its place.
     ``close(sign, sign)`` is the condition on two items of a key; ``confirm``
     gets the pairs that meet it (columns ``a`` and ``b``) and returns those
     that hold. The result is that of ``connected_components``: no two close
@@ -90,21 +91,22 @@ def link_by_keys(
     outside the largest group of a key are compared with the rest of the key,
     so a key filled by one group gives no further pairs.
     """
-    hubs = (
-        keyed.groupBy("key")
-        .agg(F.min(F.struct("id", "sign")).alias("hub"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = durable(keyed.join(common, "key"))
+    if "sign" not in keyed.columns:
+        shared = shared.withColumn("sign", F.col("id"))
+    hubs = shared.groupBy("key").agg(F.min("id").alias("least")).join(
+        shared.select("key", F.col("id").alias("least"), F.col("sign").alias("mark")),
+        ["key", "least"],
     )
-    shared = durable(keyed.join(hubs, "key"))
     first = confirm(
-        shared.where(F.col("id") != F.col("hub.id"))
-        .where(close(F.col("sign"), F.col("hub.sign")))
-        .select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
+        shared.join(hubs, "key")
+        .where((F.col("id") != F.col("least")) & close(F.col("sign"), F.col("mark")))
+        .select(F.col("least").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
     groups = connected_components(first)
-    placed = shared.drop("hub").join(groups, "id", "left").withColumn(
+    placed = shared.join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     largest = (

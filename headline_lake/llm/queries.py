@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_lake.llm import quality, simhash_dedup, tokenizer, toxicity
+from headline_lake.llm import (
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash_dedup,
+    tokenizer,
+    toxicity,
+    url_filter,
+    vector_dedup,
+)
 from headline_lake.sources.tables import read_table
 
 
@@ -58,3 +68,42 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 nearest vectors of every twentieth one by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+URL_RULES = [
+    url_filter.Rule("com", "/", True),
+    url_filter.Rule("example.com", "/en/", False),
+    url_filter.Rule("www.example.com", "/en/", True),
+    url_filter.Rule("net", "/es/", False),
+    url_filter.Rule("net", "/fr/", False),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each vector's near-duplicates and name its group."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say how many words of every document a mix of the sources takes."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    columns = ["doc_id", "size", "source_size", "target", "taken", "position", "again"]
+    return mixing.mix_sources(docs).select(*columns)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with one occurrence of every repeated line."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))

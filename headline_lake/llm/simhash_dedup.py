@@ -5,9 +5,13 @@ fingerprints are found with the perfect [23, 12] Golay code. A fingerprint is
 cut into three segments of at most 23 bits. A segment is decoded, together with
 every word one bit away from it, to the nearest codewords: one to six of 4,096.
 Two segments that differ in at most two bits have a word between them that is at
-most one bit from either, so they share a codeword. Among three segments with
-at most five differing bits in all, at least two have no more than two each.
-So each pair of segments gives keys, and linked fingerprints always meet in one.
+most one bit from either, so they share a codeword.
+
+A key is a codeword of one segment with exact bits of the other two: all of one,
+or a half of each. Of at most four differing bits, the three segments can always
+be ordered so that one has two or fewer, and of the others one has none or both
+have one, which leaves a half of each untouched. So linked fingerprints always
+meet in a key, and a key of over 30 bits brings few others together.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from headline_lake.llm.graphs import durable, link_by_keys
 SEED = 42
 BLOCK = 1 << 16
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
-MOST_BITS = 5
+MOST_BITS = 4
 GENERATOR = 0b101011100011
 
 
@@ -82,20 +86,25 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
     return near[:, : max(1, int((near >= 0).sum(axis=1).max(initial=1)))]
 
 
-def golay_keys(prints: np.ndarray) -> list[np.ndarray]:
-    """The keys of each fingerprint (signed or unsigned 64-bit numbers)."""
+def golay_keys(prints: np.ndarray) -> np.ndarray:
+    """The keys of each fingerprint (signed or unsigned 64-bit numbers), a row
+    each, filled up with -1."""
     prints = prints.astype(np.uint64)
-    near = [
-        nearby_codewords((prints >> np.uint64(at)) & np.uint64((1 << size) - 1))
+    parts = [
+        ((prints >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64)
         for at, size in SEGMENTS
     ]
-    blocks = []
-    for number, (i, j) in enumerate(combinations(range(3), 2)):
-        a, b = near[i][:, :, None].astype(np.int64), near[j][:, None, :].astype(np.int64)
-        keys = np.where((a >= 0) & (b >= 0), (number << 24) + (a << 12) + b, -1)
-        blocks.append(keys.reshape(len(prints), -1))
-    keys = np.concatenate(blocks, axis=1)
-    return [row[row >= 0] for row in keys]
+    halves = [(part & 0x7FF, part >> 11) for part in parts]
+    found = []
+    for coarse in range(3):
+        near = nearby_codewords(parts[coarse]).astype(np.int64)
+        i, j = (k for k in range(3) if k != coarse)
+        exact = [parts[i], parts[j]]
+        exact += [a << 11 | b for a in halves[i] for b in halves[j]]
+        for kind, bits in enumerate(exact):
+            head = (6 * coarse + kind) << 34
+            found.append(np.where(near >= 0, head + (near << 22) + bits[:, None], -1))
+    return np.concatenate(found, axis=1)
 
 
 def fingerprints(docs: DataFrame, shingle: int, text: str = "text") -> DataFrame:
@@ -120,14 +129,11 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     @F.pandas_udf("array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for values in batches:
-            yield pd.Series(golay_keys(values.to_numpy()), dtype=object)
+            yield pd.Series([k[k >= 0] for k in golay_keys(values.to_numpy())], dtype=object)
 
-    distinct = prints.select("simhash").distinct()
-    keyed = distinct.select(
-        F.explode(keys("simhash")).alias("key"),
-        F.col("simhash").alias("id"),
-        F.col("simhash").alias("sign"),
-    )
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("simhash").distinct().repartition(tasks)
+    keyed = distinct.select(F.explode(keys("simhash")).alias("key"), F.col("simhash").alias("id"))
     return link_by_keys(keyed, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
 
 
