@@ -15,8 +15,10 @@ from headline_lake.llm import (
     toxicity,
     url_filter,
     vector_dedup,
+    warc,
 )
 from headline_lake.sources.tables import read_table
+from headline_lake.workspace import new_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +109,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with one occurrence of every repeated line."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back through the index."""
+    folder = new_work_dir(spark, "warc")
+    captures = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    found = warc.look_up(captures, warc.write_index(captures, folder), folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
