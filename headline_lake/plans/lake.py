@@ -29,7 +29,12 @@ from headline_lake.schemas import TRUSTED_COLUMNS, TRUSTED_PARTITIONS, TRUSTED_S
 from headline_lake.sources.cursors import append_cursor_rows
 from headline_lake.sources.raw import raw_lines, write_raw
 from headline_lake.sources.tables import read_table
-from headline_lake.sources.trusted import partition_filter, read_trusted, write_trusted
+from headline_lake.sources.trusted import (
+    partition_filter,
+    path_exists,
+    read_trusted,
+    write_trusted,
+)
 from headline_lake.workspace import new_work_dir
 
 Partition = tuple[str, str | None, str | None]
@@ -130,19 +135,13 @@ def replace_partitions(
     This is the plain overwrite mode: older rows of touched partitions are
     gone, late articles included. Untouched partitions are not rewritten.
     """
-    write_trusted(batch, trusted_root, mode="partitions")
     if index_root is not None:
+        complete_snapshot_index(spark, trusted_root, index_root)
         append_snapshot_index(batch, index_root)
+    write_trusted(batch, trusted_root, mode="partitions")
     return {"partitions_written": batch.select(*TRUSTED_PARTITIONS).distinct().count()}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def append_snapshot_index(df: DataFrame, index_root: str) -> None:
     """Record which partitions hold rows of which snapshots.
 
@@ -151,9 +150,16 @@ def append_snapshot_index(df: DataFrame, index_root: str) -> None:
     snapshot's rows, never the reverse. Merges use it to find candidate
     partitions instead of scanning the trusted table.
     """
-    df.select("category", "ingestion_timestamp", "y", "d").distinct().coalesce(1).write.mode(
-        "append"
-    ).parquet(index_root)
+    df.select("category", "ingestion_timestamp", "y", "d").distinct().write.mode("append").parquet(
+        index_root
+    )
+
+
+def complete_snapshot_index(spark: SparkSession, trusted_root: str, index_root: str) -> None:
+    """Index the whole trusted table if the lake has no index yet, so that rows
+    from before the index are found too."""
+    if not path_exists(spark, f"{index_root}/_SUCCESS"):
+        append_snapshot_index(read_trusted(spark, trusted_root), index_root)
 
 
 def _snapshot_homes(
@@ -166,7 +172,7 @@ def _snapshot_homes(
 ) -> set[Partition]:
     """Partitions that hold rows of the replaced snapshots today."""
     candidates = existing
-    if index_root is not None and _exists(spark, index_root):
+    if index_root is not None and path_exists(spark, index_root):
         listed = _collect_partitions(
             spark.read.schema(
                 "category string, ingestion_timestamp string, y string, d string"
@@ -227,6 +233,8 @@ def merge_by_snapshot(
     )
     categories = sorted({c for c, _ in snapshot_list})
     existing = read_trusted(spark, trusted_root)
+    if index_root is not None:
+        complete_snapshot_index(spark, trusted_root, index_root)
     stamps = sorted({stamp for _, stamp in snapshot_list})
     homes = _snapshot_homes(spark, existing, replaced, categories, stamps, index_root)
     affected = batch_partitions | homes
@@ -234,10 +242,6 @@ def merge_by_snapshot(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
     written = batch_partitions | _collect_partitions(kept)
-    # Dynamic overwrite writes into its own staging folder and swaps
-    # partitions only at commit, so the old rows can be read by the same job.
-    write_trusted(kept.unionByName(staged), trusted_root, mode="partitions")
-    truncate_partitions(spark, trusted_root, affected - written)
     if index_root is not None:
         append_snapshot_index(
             spark.createDataFrame(
@@ -246,6 +250,10 @@ def merge_by_snapshot(
             ),
             index_root,
         )
+    # Dynamic overwrite writes into its own staging folder and swaps
+    # partitions only at commit, so the old rows can be read by the same job.
+    write_trusted(kept.unionByName(staged), trusted_root, mode="partitions")
+    truncate_partitions(spark, trusted_root, affected - written)
     return {
         "partitions_written": len(written),
         "partitions_emptied": len(affected - written),
@@ -286,6 +294,7 @@ def rekey_partitions(
     )
     written = _collect_partitions(rekeyed)
     if index_root is not None:
+        complete_snapshot_index(spark, trusted_root, index_root)
         append_snapshot_index(rekeyed, index_root)
     write_trusted(rekeyed, trusted_root, mode="partitions")
     truncate_partitions(spark, trusted_root, affected - written)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from headline_lake.sources.cursors import append_cursor_rows, cursor_rows, read_
 from headline_lake.sources.raw import read_raw_root
 from headline_lake.sources.trusted import read_trusted
 
+log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass
 class CategoryReport:
@@ -48,10 +51,11 @@ def landed_days(spark: SparkSession, raw_root: str) -> DataFrame:
     base = jvm.org.apache.hadoop.fs.Path(raw_root)
     fs = base.getFileSystem(conf)
     pattern = jvm.org.apache.hadoop.fs.Path(f"{raw_root}/category=*/y=*/d=*")
+    folders = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     rows = []
     for status in fs.globStatus(pattern) or []:
         parts = status.getPath().toString().split("/")[-3:]
-        rows.append(tuple(p.split("=", 1)[1] for p in parts))
+        rows.append(tuple(folders.unescapePathName(p.split("=", 1)[1]) for p in parts))
     return spark.createDataFrame(rows, "category string, y string, d string")
 
 
@@ -64,11 +68,17 @@ def pending_plan(spark: SparkSession, lake: Lake) -> dict[str, list[dt.date]]:
     return plan
 
 
-def quarantine(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
-    """Append lines that cannot give rows to the quarantine folder by
-    category and run day, with a reason; return what was set aside."""
+def quarantine(
+    spark: SparkSession, lines: DataFrame, lake: Lake, whole_days: bool = False
+) -> DataFrame:
+    """Write lines that cannot give rows to the quarantine folder by category
+    and run day, with a reason; return what was set aside. ``whole_days`` says
+    that ``lines`` has all lines of its days, which then replace earlier ones."""
     bad = quarantine_reasons(lines)
-    bad.write.mode("append").partitionBy("category", "y", "d").parquet(lake.quarantine)
+    writer = bad.write.mode("overwrite" if whole_days else "append")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("category", "y", "d").parquet(
+        lake.quarantine
+    )
     return bad
 
 
@@ -86,7 +96,7 @@ def load_days(
     """
     wanted = {c: [d.isoformat() for d in ds] for c, ds in days.items() if ds}
     lines = read_raw_root(spark, lake.raw, wanted)
-    quarantine(spark, lines, lake)
+    quarantine(spark, lines, lake, whole_days=True)
     batch = flatten_envelopes(lines, run_ts)
     staging = lake.staging("merge")
     snapshots = (
@@ -140,13 +150,9 @@ def _per_category_counts(df: DataFrame) -> dict[str, int]:
     return {r["category"]: r["n"] for r in df.groupBy("category").agg(F.count("*").alias("n")).collect()}
 
 
-def load_incremental(
-    spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS
+def _load_plan(
+    spark: SparkSession, lake: Lake, plan: dict[str, list[dt.date]], run_ts: dt.datetime
 ) -> list[CategoryReport]:
-    """Load every category's pending days in one batch, then move cursors."""
-    plan = pending_plan(spark, lake)
-    if not plan:
-        return []
     batch, report = load_days(spark, lake, plan, run_ts)
     append_cursor_rows(
         trusted_cursor_rows(
@@ -161,6 +167,32 @@ def load_incremental(
     ]
 
 
+def load_incremental(
+    spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> list[CategoryReport]:
+    """Load every category's pending days, then move cursors.
+
+    All categories share one batch. If it fails, each is loaded by itself: those
+    that fail again keep their cursor and are named with the failure in the
+    report, and the others load.
+    """
+    plan = pending_plan(spark, lake)
+    if not plan:
+        return []
+    try:
+        return _load_plan(spark, lake, plan, run_ts)
+    except Exception as error:
+        log.warning("loading categories one by one: %s", error)
+    reports = []
+    for category, days in sorted(plan.items()):
+        try:
+            reports += _load_plan(spark, lake, {category: days}, run_ts)
+        except Exception as error:
+            log.warning("category %s failed: %s", category, error)
+            reports.append(CategoryReport(category, len(days), 0, 0, str(error)))
+    return reports
+
+
 def catch_up(
     spark: SparkSession,
     lake: Lake,

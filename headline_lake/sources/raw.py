@@ -70,10 +70,11 @@ def _existing_day_paths(
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = root_path.getFileSystem(conf)
+    folders = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     paths = []
     for category, wanted in sorted(days.items()):
         for day in sorted(set(wanted)):
-            folder = f"{root}/category={category}/y={day[:7]}/d={day[8:10]}"
+            folder = f"{root}/category={folders.escapePathName(category)}/y={day[:7]}/d={day[8:10]}"
             if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
                 paths.append(folder)
     return paths

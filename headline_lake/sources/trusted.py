@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 from headline_lake.schemas import TRUSTED_COLUMNS, TRUSTED_PARTITIONS, TRUSTED_SCHEMA
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def read_trusted(spark: SparkSession, root: str) -> DataFrame:
-    """Read the trusted table with its partition keys as strings."""
+    """Read the trusted table with its partition keys as strings.
+
+    A new lake has no such folder yet, which reads as a table without rows.
+    """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], TRUSTED_SCHEMA).select(*TRUSTED_COLUMNS)
     return spark.read.schema(TRUSTED_SCHEMA).parquet(root).select(*TRUSTED_COLUMNS)
 
 

@@ -22,14 +22,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from headline_lake.functions.timefmt import run_day
 from headline_lake.operators.envelopes import flatten_envelopes, parse_envelopes
 from headline_lake.plans.lake import Lake, merge_by_snapshot
 from headline_lake.plans.load import quarantine, trusted_cursor_rows
-from headline_lake.schemas import DEFAULT_RUN_TS, RAW_SCHEMA, TRUSTED_COLUMNS
+from headline_lake.schemas import DEFAULT_RUN_TS, RAW_SCHEMA, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from headline_lake.sources.cursors import append_cursor_rows
 
+SNAPSHOTS = "category string, ingestion_timestamp string, day date, epoch int"
+ROWS = StructType([*TRUSTED_SCHEMA.fields, StructField("epoch", IntegerType())])
+
 
 def _epoch_write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -61,14 +65,16 @@ def process_micro_batch(
             )
         )
         _epoch_write(counting.distinct().withColumn("epoch", F.lit(epoch)), snapshots_root)
-        snapshots = (
-            spark.read.parquet(snapshots_root)
-            .where(F.col("epoch") == epoch)
-            .select("category", "ingestion_timestamp")
-            .distinct()
-        )
-        rows = spark.read.parquet(rows_root).join(
-            snapshots, ["category", "ingestion_timestamp"], "left_semi"
+        seen = spark.read.schema(SNAPSHOTS).parquet(snapshots_root)
+        snapshot = ["category", "ingestion_timestamp"]
+        snapshots = seen.where(F.col("epoch") == epoch).select(*snapshot).distinct()
+        # Only micro-batches that held lines of these snapshots are read again.
+        holding = seen.join(snapshots, snapshot, "left_semi").select("epoch").distinct().collect()
+        rows = (
+            spark.read.schema(ROWS)
+            .parquet(rows_root)
+            .where(F.col("epoch").isin([r["epoch"] for r in holding]))
+            .join(snapshots, snapshot, "left_semi")
         )
         report = merge_by_snapshot(
             spark,
@@ -80,8 +86,7 @@ def process_micro_batch(
         )
         last_days = {
             r["category"]: r["day"]
-            for r in spark.read.parquet(snapshots_root)
-            .where(F.col("epoch") == epoch)
+            for r in seen.where(F.col("epoch") == epoch)
             .groupBy("category")
             .agg(F.max("day").alias("day"))
             .collect()
