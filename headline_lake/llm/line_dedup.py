@@ -101,10 +101,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         left = texts.select(F.col("id").alias("a"), F.col("plain").alias("p"))
         right = texts.select(F.col("id").alias("b"), F.col("plain").alias("q"))
         longer = F.greatest(F.length("p"), F.length("q"))
-        allowed = F.floor(longer * (1 - similarity) + 1e-9)
-        near = F.abs(F.length("p") - F.length("q")) <= allowed
-        distance = F.levenshtein("p", "q")
-        return pairs.join(left, "a").join(right, "b").where(near & (distance <= allowed)).select("a", "b")
+        both = pairs.join(left, "a").join(right, "b")
+        both = both.withColumn("allowed", F.floor(longer * (1 - similarity) + 1e-9).cast("int"))
+        near = F.abs(F.length("p") - F.length("q")) <= F.col("allowed")
+        return both.where(near & F.expr("levenshtein(p, q, allowed) >= 0")).select("a", "b")
 
     groups = link_by_keys(keyed, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS, alike)
     grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -69,6 +69,7 @@ class MultiIndex:
         rng = np.random.default_rng(SEED)
         middle = unit.shape[1] // 2
         index = cls((codebook(unit[:, :middle], rng), codebook(unit[:, middle:], rng)), unit.shape[1])
+        unit = np.repeat(unit, -(-SAMPLE // len(unit)), axis=0)
         aside = rng.normal(size=unit.shape)
         aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
@@ -137,7 +138,7 @@ def compare(visitors: pd.DataFrame, homes: pd.DataFrame, threshold: float) -> pd
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
-    recall: float = 0.99,
+    recall: float = 0.999,
     id: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
