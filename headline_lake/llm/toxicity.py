@@ -32,6 +32,8 @@ POWER = 3
 LANDMARKS = 120
 ROUNDS = 5
 DOCS = 200
+TRAINING_WORDS = 40_000
+PART = 8192
 LETTER_BY_LETTER = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 SENTENCE_END = re.compile(r"[.!?]\W*$")
 
@@ -152,16 +154,22 @@ class ToxicityModel:
         return sigmoid(x @ self.final[:-1] + self.final[-1])
 
 
-def _separate(x: np.ndarray, y: np.ndarray, strength: float = 1.0) -> np.ndarray:
-    """A support vector machine with squared hinge loss, by Newton steps; both
-    classes weigh the same. The last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    cost = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)) * 1e4
-    w = np.zeros(x.shape[1])
+def _separate(x: np.ndarray, y: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """A support vector machine with squared hinge loss on the chosen rows, by
+    Newton steps over parts of them; both classes weigh the same. The last weight
+    is the bias."""
+    ones = {sign: max(int((chosen & (y == sign)).sum()), 1) for sign in (1, -1)}
+    cost = np.where(chosen, np.where(y > 0, 5e3 / ones[1], 5e3 / ones[-1]), 0)
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(30):
-        near = y * (x @ w) < 1
-        weighted = x[near] * cost[near, None]
-        new = np.linalg.solve(weighted.T @ x[near] + strength * np.eye(len(w)), weighted.T @ y[near])
+        left, right = np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), PART):
+            part = np.column_stack([x[at : at + PART], np.ones(len(x[at : at + PART]))])
+            sign = y[at : at + PART]
+            weighted = part * (cost[at : at + PART] * (sign * (part @ w) < 1))[:, None]
+            left += weighted.T @ part
+            right += weighted.T @ sign
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -200,8 +208,10 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     values, vectors = np.linalg.eigh(landmarks.likeness(words))
     fit = values > 1e-3
     basis = vectors[:, fit] / np.sqrt(values[fit])
+    basis = basis.astype(np.float32)
     table = WordTable(
-        lambda new: np.column_stack([landmarks.likeness(new) @ basis, sentence_ends(new)])
+        lambda new: np.column_stack([landmarks.likeness(new) @ basis, sentence_ends(new)]).astype(np.float32),
+        most=TRAINING_WORDS,
     )
     sentences, owners = [], []
     for number, words in enumerate(split):
@@ -211,11 +221,12 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         sentences.append(np.add.reduceat(rows[:, :-1], starts))
         owners.append(np.full(len(starts), number))
     x, owner = np.concatenate(sentences), np.concatenate(owners)
+    del sentences
     bad = toxic[owner] == 1
     chosen = np.ones(len(x), bool)
     for _ in range(ROUNDS):
-        w = _separate(x[chosen], np.where(bad[chosen], 1.0, -1.0))
-        margin = x @ w[:-1] + w[-1]
+        w = _separate(x, np.where(bad, 1.0, -1.0), chosen)
+        margin = x @ w[:-1].astype(np.float32) + w[-1]
         order = np.lexsort((-margin, owner))
         worst = order[np.unique(owner[order], return_index=True)[1]]
         chosen = ~bad
@@ -225,7 +236,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 6000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 3000
 ) -> DataFrame:
     """Add ``score``, the probability that a document is toxic.
 
