@@ -20,7 +20,7 @@ BITS = 63
 LANES = 3
 WIDTH = BITS // LANES
 BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
-MOST_BITS = 10
+MOST_BITS = 6
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     repeated = grouped.join(kept, "component").select("id", "kept")
-    places = signed.select("id", "doc_id", "text_hash", "place")
+    places = lines.select("id", "doc_id", "text_hash", "place")
     return places.join(repeated, "id").where(~first.eqNullSafe(F.col("kept"))).drop("id", "kept")
 
 
