@@ -1,9 +1,11 @@
 """Dropping lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared without regard to case and the width of white space. Each
-line has a SimHash of its words; lines that agree in two of its four blocks are
-candidates, and those whose edit similarity is high enough are linked. Of every
-connected group one occurrence stays.
+line has a SimHash of its words, in which a word counts by its length: so common
+short words don't make lines look alike, and a changed word weighs what it adds
+to the edit distance. Lines that agree in two of its four blocks are candidates,
+and those whose edit similarity is high enough are linked. Of every connected
+group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,6 +23,15 @@ LANES = 3
 WIDTH = BITS // LANES
 BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
 MOST_BITS = 6
+SLOTS = 1 << 18
+PLACE = ["doc_id", "text_hash", "place"]
+
+
+def _plain(line: str) -> Column:
+    """The line in lower case with single spaces. Few lines need the pattern."""
+    low = F.lower(line)
+    uneven = reduce(Column.__or__, [F.contains(low, F.lit(c)) for c in ("  ", "\t", "\r", "\v", "\f")])
+    return F.trim(F.when(uneven, F.regexp_replace(low, r"\s+", " ")).otherwise(low))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -34,35 +45,37 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.posexplode(F.split("text", "\n")).alias("place", "line"),
     )
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
     return (
-        lines.withColumn("plain", plain)
+        lines.withColumn("plain", _plain("line"))
         .where("plain <> ''")
-        .select("doc_id", "text_hash", "place", "plain", F.xxhash64("plain").alias("id"))
+        .select(*PLACE, "plain", F.xxhash64("plain").alias("id"))
     )
 
 
 def _simhash(lines: DataFrame) -> DataFrame:
-    """The 63-bit SimHash ``sign`` of each line's words.
+    """The 63-bit SimHash ``sign`` of each line's words, weighed by length.
 
-    Three bits are counted in one number, 21 binary digits apart, which holds for
-    lines of up to two million words; longer ones get a cruder SimHash.
+    Three bits are counted in one number, 21 binary digits apart. In lines of over
+    two million characters, words weigh less, so that the sums still fit.
     """
     lane = sum(1 << WIDTH * k for k in range(LANES))
-    hashed = lines.select("id", "doc_id", "text_hash", "place", F.explode(F.split("plain", " ")).alias("word"))
-    hashed = hashed.withColumn("hash", F.xxhash64("word"))
+    scale = F.shiftright(F.length("plain"), WIDTH) + 1
+    hashed = lines.select("id", *PLACE, scale.alias("scale"), F.explode(F.split("plain", " ")).alias("word"))
+    hashed = hashed.select(
+        "id", *PLACE, F.xxhash64("word").alias("hash"), F.expr("length(word) div scale").alias("weight")
+    )
     sums = [
-        F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(lane))).alias(f"s{shift}")
+        F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(lane)) * F.col("weight")).alias(f"s{shift}")
         for shift in range(WIDTH)
     ]
-    counted = hashed.groupBy("id", "doc_id", "text_hash", "place").agg(F.count("*").alias("words"), *sums)
+    counted = hashed.groupBy("id", *PLACE).agg(F.sum("weight").alias("total"), *sums)
 
     def bit(shift: int, k: int) -> Column:
         ones = F.shiftrightunsigned(f"s{shift}", WIDTH * k).bitwiseAND(F.lit((1 << WIDTH) - 1))
-        return F.when(2 * ones > F.col("words"), F.lit(1 << (shift + WIDTH * k))).otherwise(F.lit(0))
+        return F.when(2 * ones > F.col("total"), F.lit(1 << (shift + WIDTH * k))).otherwise(F.lit(0))
 
     bits = [bit(shift, k).cast("long") for shift in range(WIDTH) for k in range(LANES)]
-    return counted.select("id", "doc_id", "text_hash", "place", reduce(Column.bitwiseOR, bits).alias("sign"))
+    return counted.select("id", *PLACE, reduce(Column.bitwiseOR, bits).alias("sign"))
 
 
 def _keys(sign: Column) -> Column:
@@ -75,6 +88,19 @@ def _keys(sign: Column) -> Column:
     )
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The comparable texts (``id``, ``plain``) of the lines at wanted places.
+
+    Only documents that may hold one are split. They are told by a table of at
+    most 262,144 hash slots, whatever the number of lines, so it can be broadcast.
+    """
+    slot = F.pmod("text_hash", F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    some = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("slot", slot)
+    lines = _lines(some.join(slots, "slot", "left_semi").select("doc_id", "text"))
+    return lines.join(wanted.withColumnRenamed("id", "own"), PLACE).where("id = own").select("id", "plain").distinct()
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The occurrences of lines to drop: ``doc_id``, ``text_hash``, ``place``.
 
@@ -82,20 +108,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     Equal lines are always found, near-equal ones if their SimHashes differ in
     at most two bits, and mostly if they differ in a few more.
     """
-    lines = _lines(docs)
-    first = F.struct("doc_id", "text_hash", "place")
-    signed = _simhash(lines)
+    first = F.struct(*PLACE)
+    signed = durable(_simhash(_lines(docs)))
     distinct = durable(
         signed.groupBy("id").agg(F.min(first).alias("first"), F.count("*").alias("n"), F.max("sign").alias("sign"))
     )
     keyed = distinct.select(F.explode(_keys(F.col("sign"))).alias("key"), "id", "sign")
     common = keyed.groupBy("key").agg(F.count("*").alias("m")).where("m > 1").select("key")
     keyed = durable(keyed.join(common, "key"))
-    some = keyed.select("id").distinct().join(distinct.select("id", "first.*"), "id")
-    texts = durable(
-        lines.join(some.withColumnRenamed("id", "own"), ["doc_id", "text_hash", "place"])
-        .groupBy("id").agg(F.min("plain").alias("plain"))
-    )
+    texts = durable(_texts(docs, keyed.select("id").distinct().join(distinct.select("id", "first.*"), "id")))
 
     def alike(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("id").alias("a"), F.col("plain").alias("p"))
@@ -110,8 +131,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     repeated = grouped.join(kept, "component").select("id", "kept")
-    places = lines.select("id", "doc_id", "text_hash", "place")
-    return places.join(repeated, "id").where(~first.eqNullSafe(F.col("kept"))).drop("id", "kept")
+    return signed.join(repeated, "id").where(~first.eqNullSafe(F.col("kept"))).select(*PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
