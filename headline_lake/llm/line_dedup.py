@@ -56,10 +56,12 @@ def _simhash(lines: DataFrame) -> DataFrame:
     """The 63-bit SimHash ``sign`` of each line's words, weighed by length.
 
     Three bits are counted in one number, 21 binary digits apart. In lines of over
-    two million characters, words weigh less, so that the sums still fit.
+    a million characters, words weigh less, so that the sums still fit. A number
+    is added to every sum that takes it to 2^20 or more just if it is over half of
+    the total, so one digit of each sum gives the bit.
     """
     lane = sum(1 << WIDTH * k for k in range(LANES))
-    scale = F.shiftright(F.length("plain"), WIDTH) + 1
+    scale = F.shiftright(F.length("plain"), WIDTH - 1) + 1
     hashed = lines.select("id", *PLACE, scale.alias("scale"), F.explode(F.split("plain", " ")).alias("word"))
     hashed = hashed.select(
         "id", *PLACE, F.xxhash64("word").alias("hash"), F.expr("length(word) div scale").alias("weight")
@@ -69,13 +71,13 @@ def _simhash(lines: DataFrame) -> DataFrame:
         for shift in range(WIDTH)
     ]
     counted = hashed.groupBy("id", *PLACE).agg(F.sum("weight").alias("total"), *sums)
-
-    def bit(shift: int, k: int) -> Column:
-        ones = F.shiftrightunsigned(f"s{shift}", WIDTH * k).bitwiseAND(F.lit((1 << WIDTH) - 1))
-        return F.when(2 * ones > F.col("total"), F.lit(1 << (shift + WIDTH * k))).otherwise(F.lit(0))
-
-    bits = [bit(shift, k).cast("long") for shift in range(WIDTH) for k in range(LANES)]
-    return counted.select("id", *PLACE, reduce(Column.bitwiseOR, bits).alias("sign"))
+    top = WIDTH - 1
+    lift = (F.lit((1 << top) - 1) - F.shiftright("total", 1)) * F.lit(lane)
+    bits = [
+        F.shiftleft(F.shiftrightunsigned(F.col(f"s{shift}") + F.col("lift"), top).bitwiseAND(F.lit(lane)), shift)
+        for shift in range(WIDTH)
+    ]
+    return counted.withColumn("lift", lift).select("id", *PLACE, reduce(Column.bitwiseOR, bits).alias("sign"))
 
 
 def _keys(sign: Column) -> Column:
