@@ -56,16 +56,17 @@ def _element_struct(element: Column) -> Column:
 def _articles(parsed: Column) -> Column:
     """``data.articles`` as ``array<struct>`` when it is an array, else null.
 
-    The whole array is cast from the variant in one step. If some element
-    does not fit the article shape (a string, or a ``source`` that is not an
-    object) that cast fails, and only then is the array read element by
-    element, so odd lines cost more and ordinary lines do not.
+    The whole array is cast from the variant in one step. That cast turns
+    elements that are no object (a string, a number) into nulls, so an array
+    with a null is read again element by element, which tells them from JSON
+    nulls. Odd lines cost more and ordinary lines do not.
     """
     direct = F.try_variant_get(parsed, "$.data.articles", f"array<{ARTICLE_STRUCT}>")
     by_element = F.transform(
         F.try_variant_get(parsed, "$.data.articles", "array<variant>"), _element_struct
     )
-    return F.coalesce(direct, by_element)
+    whole = F.when(F.forall(direct, lambda element: element.isNotNull()), direct)
+    return F.coalesce(whole, by_element)
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:

@@ -42,11 +42,12 @@ def ingest_responses(
     """Land each request's accepted payload and move raw cursors.
 
     Returns one row per landed request: ``request_id, category, run, y, d,
-    ingestion_timestamp, total_results, article_count``. Raises
+    ingestion_timestamp, total_results, article_count``. Recorded error texts
+    may hold the service key, so they are not staged. Raises
     :class:`IngestFailed` after landing when ``strict`` and any request
     failed.
     """
-    outcomes = stage(spark, request_outcomes(responses), lake.staging("outcomes"))
+    outcomes = stage(spark, request_outcomes(responses).drop("error"), lake.staging("outcomes"))
     day = utc_date(F.col("run_ts"))
     landed = outcomes.where("ok").select(
         "request_id",

@@ -3,6 +3,8 @@ bad dates, cut lines and non-object JSON."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from headline_lake.operators.envelopes import (
     explode_articles,
     flatten_envelopes,
@@ -103,3 +105,13 @@ def test_read_raw_reads_only_chosen_days(spark, data_root):
     ).fetchall()[0][0]
     assert len(rows) == expected
     assert {(r.category, r.y, r.d) for r in rows} == {first}
+
+
+def test_only_json_nulls_count_as_null_elements(spark):
+    # A line made up for the test.
+    line = '{"metadata":{"ingestion_timestamp":"x"},"data":{"articles":["str",5,null,{},{"title":"t"}]}}'
+    lines = _lines(spark).limit(1).withColumn("value", F.lit(line))
+    found = explode_articles(lines).orderBy("position").collect()
+    assert [r.is_null for r in found] == [False, False, True, False, False]
+    assert [r.title for r in found] == [None, None, None, None, "t"]
+    assert read_envelopes(lines).first().has_null_element

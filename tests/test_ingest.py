@@ -52,6 +52,8 @@ def test_fetch_run_lands_successes_and_names_failures(spark):
     staged = glob.glob(f"{lake.root}/staging/responses-*")
     assert len(staged) == 1
     assert spark.read.parquet(staged[0]).count() == 11
+    outcomes = glob.glob(f"{lake.root}/staging/outcomes-*")
+    assert outcomes and "error" not in spark.read.parquet(*outcomes).columns
     lines = read_raw_root(spark, lake.raw).collect()
     assert len(lines) == 5
     for line in lines:
