@@ -1,17 +1,17 @@
 """Dropping lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared without regard to case and the width of white space. Each
-line has a SimHash of its words, in which a word counts by its length: so common
-short words don't make lines look alike, and a changed word weighs what it adds
-to the edit distance. Lines that agree in two of its four blocks are candidates,
-and those whose edit similarity is high enough are linked. Of every connected
-group one occurrence stays.
+Lines are compared without regard to case and the width of white space. Words
+count by their length: so common short words don't make lines look alike, and a
+changed word weighs what it adds to the edit distance. Each line draws some of
+its words at random, in a way that like lines mostly draw the same. Lines that
+agree in three draws are candidates unless their SimHashes are far apart, and
+those whose edit similarity is high enough are linked. Of every connected group
+one occurrence stays.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from headline_lake.llm.graphs import durable, link_by_keys
 BITS = 63
 LANES = 3
 WIDTH = BITS // LANES
-BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
-MOST_BITS = 6
+MOST_BITS = 28
+DRAWS = 3
+CHOICES = 7
 SLOTS = 1 << 18
 PLACE = ["doc_id", "text_hash", "place"]
 
@@ -80,14 +81,28 @@ def _simhash(lines: DataFrame) -> DataFrame:
     return counted.withColumn("lift", lift).select("id", *PLACE, reduce(Column.bitwiseOR, bits).alias("sign"))
 
 
-def _keys(sign: Column) -> Column:
-    blocks = [F.shiftrightunsigned(sign, at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in BLOCKS]
-    return F.array(
-        *[
-            F.shiftleft(F.lit(number).cast("long"), 32) + F.shiftleft(a, 16) + b
-            for number, (a, b) in enumerate(combinations(blocks, 2))
-        ]
-    )
+def _keys(lines: DataFrame) -> DataFrame:
+    """Every different line's ``id`` with its ``keys``, each made of three draws.
+
+    A draw takes the word with the largest ``ln(u) / length``, where ``u`` is a
+    random number that hangs on the word. Two lines draw alike with the
+    probability that their words agree in, weighed by length. There are
+    ``CHOICES`` draws for each of the three places of a key; any two keys have
+    one draw in common at most (``CHOICES`` is prime).
+    """
+    words = lines.select("id", F.explode(F.split("plain", " ")).alias("word"))
+    words = words.select("id", F.xxhash64("word").alias("hash"), F.length("word").alias("length"))
+    draws = [[f"d{place}_{choice}" for choice in range(CHOICES)] for place in range(DRAWS)]
+    tops = []
+    for number, name in enumerate(name for names in draws for name in names):
+        chance = (F.shiftrightunsigned(F.xxhash64("hash", F.lit(number)), 11) + 1) / float(1 << 53)
+        tops.append(F.max(F.log(chance) / F.col("length")).alias(name))
+    keys = [
+        F.xxhash64(F.lit(step * CHOICES + start), *[draws[k][(start + k * step) % CHOICES] for k in range(DRAWS)])
+        for step in range(CHOICES)
+        for start in range(CHOICES)
+    ]
+    return words.groupBy("id").agg(*tops).select("id", F.array(*keys).alias("keys"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -107,17 +122,20 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The occurrences of lines to drop: ``doc_id``, ``text_hash``, ``place``.
 
     ``similarity`` is one less the edit distance over the longer line's length.
-    Equal lines are always found, near-equal ones if their SimHashes differ in
-    at most two bits, and mostly if they differ in a few more.
+    Equal lines are always found. Near-equal ones are found with a probability
+    that hangs on the words they share: nearly always if whole words differ, less
+    often the more words have a changed letter, and never without a common word.
     """
     first = F.struct(*PLACE)
-    signed = durable(_simhash(_lines(docs)))
+    lines = _lines(docs)
+    signed = durable(_simhash(lines))
     distinct = durable(
         signed.groupBy("id").agg(F.min(first).alias("first"), F.count("*").alias("n"), F.max("sign").alias("sign"))
     )
-    keyed = distinct.select(F.explode(_keys(F.col("sign"))).alias("key"), "id", "sign")
-    common = keyed.groupBy("key").agg(F.count("*").alias("m")).where("m > 1").select("key")
-    keyed = durable(keyed.join(common, "key"))
+    keyed = _keys(lines).select(F.explode("keys").alias("key"), "id").repartition("key")
+    # Needing both columns, as the join does, lets the two share one shuffle.
+    common = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    keyed = durable(keyed.join(common, "key").join(distinct.select("id", "sign"), "id"))
     texts = durable(_texts(docs, keyed.select("id").distinct().join(distinct.select("id", "first.*"), "id")))
 
     def alike(pairs: DataFrame) -> DataFrame:
