@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,3 +103,19 @@ def test_urls_are_judged_by_rule_and_spelling(spark):
     assert (found[200].host, found[200].path) == ("b0.a.com", "/en/casino-win0")
     assert [(found[i].host, found[i].path, found[i].rule) for i in (404, 405)] == [("", "", None), ("com", "", None)]
     assert url_filter.judge_urls(frame.limit(0), rules).count() == 0
+
+
+def test_every_url_context_has_its_own_count(spark):
+    rng = np.random.default_rng(2)
+    urls = ["".join(row) for row in rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), (6000, 25))]
+    seen, whole = Counter(), Counter()
+    for url in urls:
+        text = "\x02" * url_filter.ORDER + url
+        for at in range(url_filter.ORDER, len(text)):
+            for length in range(url_filter.ORDER + 1):
+                seen[length, text[at - length : at]] += 1
+                whole[length, text[at - length : at + 1]] += 1
+    frame = spark.createDataFrame([(url, i % 2 == 0, 1) for i, url in enumerate(urls)], "url string, allow boolean, n long")
+    found = url_filter.character_counts(frame).selectExpr("allowed + blocked AS n").toPandas()["n"]
+    assert len(found) > 500_000
+    assert sorted(found) == sorted([*seen.values(), *whole.values()])
