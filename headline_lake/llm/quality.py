@@ -2,7 +2,8 @@
 
 Every word has a fixed sparse random index vector. The vector of a word is the
 sum of the index vectors of its neighbours over the whole corpus, so words used
-alike get like vectors. Each token counts twice, as a word and as a shape (how
+alike get like vectors. Words are folded into 8,192 buckets by a hash, and those
+of a bucket share both vectors. Each token counts twice, as a word and as a shape (how
 letters, digits and marks follow one another), for rare words say little by
 themselves. The pooled vectors of a document go through a small network with
 one hidden layer, whose probabilities are calibrated with a temperature.
