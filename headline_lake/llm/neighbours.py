@@ -82,7 +82,9 @@ def nearest_neighbours(
     blocks = [max(1, ceil(n / size)) for n, size in zip(counts, (CANDIDATE_BLOCK, QUERY_BLOCK))]
 
     def dealt(own: int, other: int) -> tuple[Column, Column]:
-        return F.pmod(F.xxhash64("id"), F.lit(own)), F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
+        # Both numbers are long: equal numbers of unlike types are shuffled apart.
+        others = F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))
+        return F.pmod(F.xxhash64("id"), F.lit(own).cast("long")), F.explode(others)
 
     c, q = dealt(*blocks)
     candidates = rows.select("id", "v", F.size("v").alias("dims"), c.alias("c"), q.alias("g"))

@@ -9,7 +9,9 @@ from headline_lake.llm import (
     line_dedup,
     mixing,
     neighbours,
+    phrases,
     quality,
+    resampling,
     simhash_dedup,
     tokenizer,
     toxicity,
@@ -117,3 +119,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     found = warc.look_up(captures, warc.write_index(captures, folder), folder)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that resemble benchmark texts rather."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the phrases of every language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from headline_lake.llm import neighbours, url_filter, vector_dedup, warc
@@ -50,9 +51,16 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_dedup.near_duplicate_vectors(vectors(spark).limit(0)).count() == 0
 
 
-def test_nearest_neighbours_match_all_products(spark):
+@pytest.mark.parametrize("blocks", [(4096, 16384), (11, 60)])
+def test_nearest_neighbours_match_all_products(spark, monkeypatch, blocks):
+    """Small blocks deal both sides over many tasks, as large tables do."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", blocks[0])
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", blocks[1])
     rows = [r for r in vectors(spark).collect() if usable(r.embedding)]
     found = neighbours.nearest_neighbours(vectors(spark), F.col("vec_id") % 5 == 0, 7).collect()
+    spark.conf.unset(merging)
     got = {}
     for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
         got.setdefault(r.query_id, []).append(r.vec_id)
@@ -66,6 +74,7 @@ def test_nearest_neighbours_match_all_products(spark):
         )
         expected[q.vec_id] = [i for _, i in scored[:7]]
     assert got == expected
+    assert neighbours.nearest_neighbours(vectors(spark).limit(0), F.col("vec_id") % 5 == 0, 7).count() == 0
 
 
 def test_archives_give_pages_back(spark):
