@@ -9,6 +9,7 @@ from headline_lake.llm import (
     line_dedup,
     mixing,
     neighbours,
+    passages,
     phrases,
     quality,
     resampling,
@@ -130,3 +131,16 @@ def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the phrases of every language whose words belong together most."""
     return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest every document without the passages of 50 bytes or more that earlier ones have."""
+    cleaned = passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"), 50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
