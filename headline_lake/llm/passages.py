@@ -3,7 +3,7 @@
 Every string of ``match`` bytes has an anchor: its 16 bytes with the smallest hash.
 Neighbouring strings mostly share theirs, so a text falls into overlapping pieces of
 strings with one anchor, and equal strings always lie in pieces with equal anchors.
-Pieces are dealt to tasks by anchor.
+Anchors are counted first, and pieces whose anchor comes twice are dealt to tasks by it.
 
 A task keeps a family of sparse suffix arrays, which list pieces by the text that
 follows their anchors. Each new batch of pieces gets an array, which is scanned
@@ -23,6 +23,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headline_lake.llm.graphs import durable
+from headline_lake.llm.keyfilter import KeyFilter
+
 ANCHOR = 16
 SEGMENT = 1 << 20
 FLUSH = 4 << 20
@@ -74,7 +77,7 @@ def cut_pieces(text: bytes, ends: np.ndarray, match: int) -> tuple[np.ndarray, .
     whole = values[first] != NONE
     first, last = first[whole], last[whole] + match - 1
     anchors = first + hashes[first[:, None] + np.arange(width)].argmin(axis=1)
-    return first, last, anchors, values[first].astype(np.int64)
+    return first, last, anchors, (mixed[anchors] >> np.uint64(2)).astype(np.int64)
 
 
 def _later(ids: np.ndarray, text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -109,14 +112,44 @@ def _spans(ids: np.ndarray, copies: np.ndarray, starts: np.ndarray, sizes: np.nd
     return ids[first], copies[first], starts[first] << 32 | ends
 
 
-def deal_pieces(batches: Iterator[pa.RecordBatch], match: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pieces of all texts by bucket. Those that repeat within a task's texts are not
-    sent: rows without text say where they are."""
+def _segments(batches: Iterator[pa.RecordBatch], match: int) -> Iterator[list[tuple[int, int, int, bytes]]]:
+    """All texts in groups of bounded size: id, copy, place in the text and bytes. Long
+    texts are cut so that each string is whole in one segment."""
+    parts, size = [], 0
+    for batch in batches:
+        for id, copy, text in zip(*(batch[name].to_pylist() for name in ("id", "copy", "text"))):
+            for at in range(0, len(text), SEGMENT):
+                parts.append((id, copy, at, text[at : at + SEGMENT + match - 1]))
+                size += len(parts[-1][3])
+                if size > FLUSH:
+                    yield parts
+                    parts, size = [], 0
+    if parts:
+        yield parts
+
+
+def count_anchors(batches: Iterator[pa.RecordBatch], match: int) -> Iterator[pa.RecordBatch]:
+    """How many pieces have each anchor."""
+    for parts in _segments(batches, match):
+        text = b"".join(part[3] for part in parts)
+        keys = cut_pieces(text, np.cumsum([len(part[3]) for part in parts]), match)[3]
+        keys, counts = np.unique(keys, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+
+def deal_pieces(
+    batches: Iterator[pa.RecordBatch], match: int, buckets: int, shared: KeyFilter | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Pieces with a ``shared`` anchor by bucket. Those that repeat within a task's
+    texts are not sent: rows without text say where they are."""
 
     def rows(parts: list[tuple[int, int, int, bytes]]) -> Iterator[dict]:
         text = b"".join(part[3] for part in parts)
         ends = np.cumsum([len(part[3]) for part in parts])
-        starts, stops, anchors, values = cut_pieces(text, ends, match)
+        found = cut_pieces(text, ends, match)
+        if shared:
+            found = [column[shared.passes(found[3])] for column in found]
+        starts, stops, anchors, values = found
         owner = np.searchsorted(ends, starts, side="right")
         own_ids, own_copies, offsets = (np.array([part[k] for part in parts], dtype=np.int64) for k in range(3))
         offsets -= np.concatenate([[0], ends[:-1]])
@@ -141,17 +174,7 @@ def deal_pieces(batches: Iterator[pa.RecordBatch], match: int, buckets: int) ->
         schema = pa.schema([("bucket", pa.int32())] + [(name, pa.binary()) for name in [*KINDS, "text"]])
         return pa.RecordBatch.from_pylist(list(rows(parts)), schema)
 
-    parts, size = [], 0
-    for batch in batches:
-        for id, copy, text in zip(*(batch[name].to_pylist() for name in ("id", "copy", "text"))):
-            for at in range(0, len(text), SEGMENT):
-                parts.append((id, copy, at, text[at : at + SEGMENT + match - 1]))
-                size += len(parts[-1][3])
-                if size > FLUSH:
-                    yield flushed(parts)
-                    parts, size = [], 0
-    if parts:
-        yield flushed(parts)
+    yield from map(flushed, _segments(batches, match))
 
 
 class Pieces:
@@ -284,8 +307,14 @@ def drop_repeated_passages(docs: DataFrame, match: int = 50) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = ceil(total / TASK_BYTES) or 1
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_anchors(batches, match)
+
+    anchors = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    shared = KeyFilter(durable(anchors.where("n > 1").select("key")))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return deal_pieces(batches, match, buckets)
+        return deal_pieces(batches, match, buckets, shared)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return match_pieces(batches, match)

@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 
 from headline_lake.llm.blocks import word_blocks
 from headline_lake.llm.graphs import durable
+from headline_lake.llm.keyfilter import KeyFilter
 
 LONGEST = 4
 BURST = 1 << 12
 FULL = 400_000
 SOME = 512
 PRIME = 1_000_003
-MOST_BITS = 1 << 30
-BITMAP = 1 << 15
 COUNTS = "lang string, phrase binary, n long"
 
 # A phrase never crosses these; they become words of their own. A-Z count as a-z.
@@ -72,29 +71,6 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
 
-class Filter:
-    """Which numbers may be frequent, by one bit for all with the same remainder."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        """Take in the column ``key``. The bits grow with its rows up to 128 MB."""
-        self.size = BITMAP
-        wanted = min(16 * keys.count(), MOST_BITS)
-        while self.size < wanted:
-            self.size *= 2
-        slot = F.col("key") % self.size
-        maps = keys.groupBy(F.floor(slot / BITMAP).alias("part")).agg(
-            F.bitmap_construct_agg(slot % BITMAP).alias("bits")
-        )
-        self.bits = np.zeros(self.size // 8, dtype=np.uint8)
-        for row in maps.collect():
-            at = row.part * BITMAP // 8
-            self.bits[at : at + BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys % self.size
-        return (keys >= 0) & (self.bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
-
-
 class PhraseTrie:
     """Counts of word sequences by their first words."""
 
@@ -140,7 +116,7 @@ class PhraseTrie:
             yield from sorted((first + b" " + words, n) for words, n in tree.items())
 
 
-def count_sequences(batches: Iterator[pa.RecordBatch], frequent: Filter) -> Iterator[pa.RecordBatch]:
+def count_sequences(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
     """Counts of frequent words and of sequences of frequent pairs. From each word only
     the longest sequence is counted; shorter ones are its beginnings. The empty
     phrase stands for all words."""
@@ -182,7 +158,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     lang = F.coalesce("lang", F.lit("und")).alias("lang")
     texts = docs.select(lang, F.col("text").cast("binary").alias("text"))
     keys = texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = Filter(durable(keys.where(F.col("n") >= least).select("key")))
+    frequent = KeyFilter(durable(keys.where(F.col("n") >= least).select("key")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_sequences(batches, frequent)
