@@ -129,6 +129,22 @@ def publication_keys(published_at: str = "publishedAt") -> list:
     return [month_key(day).alias("y"), day_key(day).alias("d")]
 
 
+def flatten_parsed(parsed: DataFrame, run_ts: dt.datetime, *keep: str) -> DataFrame:
+    """Trusted rows of lines that ``parse_envelopes`` has parsed, with the line's
+    columns ``keep`` at the end."""
+    exploded = parsed.select(
+        "category", "ingestion_timestamp", *keep, F.explode(counting_articles()).alias("_article")
+    ).select("category", "ingestion_timestamp", *keep, *article_columns("_article"))
+    return exploded.select(
+        *TRUSTED_COLUMNS[:7],
+        "ingestion_timestamp",
+        "category",
+        F.lit(run_ts).cast("timestamp").alias("trusted_timestamp"),
+        *publication_keys(),
+        *keep,
+    )
+
+
 def flatten_envelopes(lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Turn raw lines into trusted rows, one per article element.
 
@@ -138,22 +154,7 @@ def flatten_envelopes(lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
     columns are the twelve trusted columns; ``trusted_timestamp`` is
     ``run_ts`` and ``y``, ``d`` come from ``publishedAt`` in UTC.
     """
-    exploded = (
-        parse_envelopes(lines.select("category", "value"))
-        .select(
-            "category",
-            "ingestion_timestamp",
-            F.explode(counting_articles()).alias("_article"),
-        )
-        .select("category", "ingestion_timestamp", *article_columns("_article"))
-    )
-    return exploded.select(
-        *TRUSTED_COLUMNS[:7],
-        "ingestion_timestamp",
-        "category",
-        F.lit(run_ts).cast("timestamp").alias("trusted_timestamp"),
-        *publication_keys(),
-    )
+    return flatten_parsed(parse_envelopes(lines.select("category", "value")), run_ts)
 
 
 def explode_articles(lines: DataFrame) -> DataFrame:
@@ -213,6 +214,17 @@ def read_envelopes(lines: DataFrame) -> DataFrame:
     )
 
 
+def bad_lines(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Parsed lines that cannot give trusted rows, with a ``reason``.
+
+    The reason is exploded from an array that other lines lack. A filter instead
+    would be pushed below the parse, and lines would be parsed twice.
+    """
+    reason = F.when(~F.col("is_object"), F.lit("unparseable")).otherwise(F.lit("no_ingestion_timestamp"))
+    bad = F.when(~F.col("blank") & ~F.col("counting"), F.array(reason))
+    return parsed.select("category", "y", "d", "run", "value", *keep, F.explode(bad).alias("reason"))
+
+
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Raw lines that cannot give trusted rows, with a reason.
 
@@ -220,17 +232,4 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     whose stamp is missing, null or not a string. Blank lines are ignored;
     lines that parse but hold no articles are not bad.
     """
-    return (
-        parse_envelopes(lines.select("category", "y", "d", "run", "value"))
-        .where(~F.col("blank") & ~F.col("counting"))
-        .select(
-            "category",
-            "y",
-            "d",
-            "run",
-            "value",
-            F.when(~F.col("is_object"), F.lit("unparseable"))
-            .otherwise(F.lit("no_ingestion_timestamp"))
-            .alias("reason"),
-        )
-    )
+    return bad_lines(parse_envelopes(lines.select("category", "y", "d", "run", "value")))

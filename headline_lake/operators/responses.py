@@ -196,16 +196,20 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
     Attempt 1 counts; attempt 2 counts only when attempt 1 did not succeed.
     One row per ``request_id`` with ``run, category, page, run_ts, attempts,
-    ok, final_attempt, status_code, error`` and the landed payload's ``body``,
+    ok, final_attempt, status_code, error`` and the landed payload's
     ``total_results`` and ``article_count`` when ``ok``.
     """
-    attempt = F.struct(
-        "ok", "status_code", "error", "body", "total_results", "article_count"
-    )
+    return outcomes_of_parsed(parse_bodies(responses))
+
+
+def outcomes_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``request_outcomes`` of attempts that ``parse_bodies`` has parsed. Bodies
+    take no part, so they are not shuffled."""
+    attempt = F.struct("ok", "status_code", "error", "total_results", "article_count")
     first = F.max(F.when(F.col("attempt") == 1, attempt)).alias("a1")
     second = F.max(F.when(F.col("attempt") == 2, attempt)).alias("a2")
     grouped = (
-        parse_bodies(responses.where(F.col("attempt").isin(1, 2)))
+        parsed.where(F.col("attempt").isin(1, 2))
         .groupBy("request_id")
         .agg(
             F.max("run").alias("run"),
@@ -229,7 +233,6 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
         F.when(retried, F.lit(2)).when(F.col("a1").isNotNull(), F.lit(1)).alias("final_attempt"),
         final.getField("status_code").alias("status_code"),
         final.getField("error").alias("error"),
-        F.when(final.getField("ok"), final.getField("body")).alias("body"),
         F.when(final.getField("ok"), final.getField("total_results")).alias("total_results"),
         F.when(final.getField("ok"), F.coalesce(final.getField("article_count"), F.lit(0))).alias(
             "article_count"

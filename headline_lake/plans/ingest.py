@@ -9,18 +9,23 @@ categories; they are raised together at the end.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import day_key, ingestion_stamp, month_key, utc_date
-from headline_lake.operators.responses import envelope_line, request_outcomes
-from headline_lake.plans.fetch import build_requests, fetch_snapshots
+from headline_lake.operators.responses import envelope_line, outcomes_of_parsed, parse_bodies
+from headline_lake.plans.fetch import Answer, Transport, build_requests, fetch_in_passes, live_answers, recorded_answers
 from headline_lake.plans.lake import Lake, stage
+from headline_lake.plans.load import CategoryReport, load_runs
 from headline_lake.sources.cursors import append_cursor_rows
 from headline_lake.sources.raw import write_raw
 
+log = logging.getLogger(__name__)
+
 
 class IngestFailed(RuntimeError):
     """Some requests never succeeded; ``landed`` holds what did land."""
@@ -47,9 +52,19 @@ def ingest_responses(
     :class:`IngestFailed` after landing when ``strict`` and any request
     failed.
     """
-    outcomes = stage(spark, request_outcomes(responses).drop("error"), lake.staging("outcomes"))
+    # The answers are parsed and stored once; only small columns are grouped.
+    answers = parse_bodies(responses.where(F.col("attempt").isin(1, 2))).select(
+        "request_id", "run", "run_ts", "category", "page", "attempt", "status_code", "ok",
+        "total_results", "article_count",
+        F.lit(None).cast("string").alias("error"),
+        F.when(F.col("ok"), F.col("body")).alias("body"),
+        F.monotonically_increasing_id().alias("answer"),
+    )
+    answers = stage(spark, answers, lake.staging("answers"))
+    outcomes = outcomes_of_parsed(answers)
+    first_good = answers.where("ok").groupBy("request_id").agg(F.min(F.struct("attempt", "answer")).alias("first"))
     day = utc_date(F.col("run_ts"))
-    landed = outcomes.where("ok").select(
+    landed = answers.join(first_good.select("first.answer"), "answer", "left_semi").select(
         "request_id",
         "category",
         "run",
@@ -57,7 +72,7 @@ def ingest_responses(
         day_key(day).alias("d"),
         ingestion_stamp(F.col("run_ts")).alias("ingestion_timestamp"),
         "total_results",
-        F.col("article_count").cast("int").alias("article_count"),
+        F.coalesce("article_count", F.lit(0)).cast("int").alias("article_count"),
         "body",
     )
     write_raw(
@@ -100,18 +115,58 @@ def fetch_and_land(
     lake: Lake,
     categories: list[str],
     run_ts: dt.datetime,
-    transport,
+    transport: Transport,
     pages: int = 1,
     timeout: float = 30.0,
     pause: float = 3.0,
     partitions: int | None = None,
     strict: bool = True,
 ) -> DataFrame:
-    """One fetch run: build requests, call the service on executors (one
-    retry per failed request), stage the answers once so no action repeats
-    a call, land accepted payloads, move raw cursors, and raise naming the
-    categories that still failed."""
+    """One fetch run: build requests, call the service on executors, call it once
+    more for the requests that failed, land accepted payloads, move raw cursors,
+    and raise naming the categories that still failed."""
     requests = build_requests(spark, categories, run_ts, pages)
-    answers = fetch_snapshots(requests, transport, timeout, pause, partitions=partitions)
-    staged = stage(spark, answers, lake.staging("responses"))
-    return ingest_responses(spark, staged, lake, run_ts, strict)
+    answer = live_answers(transport, timeout, pause, partitions)
+    answers = fetch_in_passes(spark, requests, answer, lake.staging("responses"))
+    return ingest_responses(spark, answers, lake, run_ts, strict)
+
+
+@dataclasses.dataclass
+class FeedReport:
+    """What one fetch run came to: categories with a request that never succeeded,
+    and what was loaded after it."""
+
+    run: str
+    failed: list[str]
+    loads: list[CategoryReport]
+
+
+def run_feed(
+    spark: SparkSession, lake: Lake, requests: DataFrame, answer: Answer, run_ts: dt.datetime
+) -> FeedReport:
+    """One fetch run end to end: fetch, retry, land, load, with both cursors moved.
+
+    The load takes every landed run that the ledger lacks, up to each category's raw
+    cursor: also runs of a day that is loaded already, and earlier runs that did not
+    land whole. A failing category does not stop the others.
+    """
+    failed: list[tuple[str, str]] = []
+    try:
+        ingest_responses(spark, fetch_in_passes(spark, requests, answer, lake.staging("responses")), lake, run_ts)
+    except IngestFailed as failure:
+        log.warning("%s", failure)
+        failed = failure.failed
+    run = run_ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return FeedReport(run, sorted(category for _, category in failed), load_runs(spark, lake, run_ts))
+
+
+def replay_feed(spark: SparkSession, lake: Lake, responses: DataFrame) -> list[FeedReport]:
+    """Run every recorded fetch run of ``responses`` again, in the order of their clocks."""
+    answer = recorded_answers(responses)
+    requests = ["request_id", "run", "run_ts", "category", "page"]
+    reports = []
+    for run in responses.select("run", "run_ts").distinct().orderBy("run_ts", "run").collect():
+        own = responses.where((F.col("run") == run["run"]) & (F.col("run_ts") == F.lit(run["run_ts"])))
+        clock = run["run_ts"].astimezone(dt.timezone.utc)
+        reports.append(run_feed(spark, lake, own.select(*requests).distinct(), answer, clock))
+    return reports

@@ -2,14 +2,10 @@
 
 A lake has a raw root, a trusted root, a state root for the cursor log, a
 quarantine root and a staging root. Trusted writes touch only the
-``(category, y, d)`` partitions that change:
-
-* new content of each affected partition is computed from the old rows of
-  only those partitions (a partition filter prunes the listing) plus the
-  batch, staged once to cut lineage, then written with dynamic partition
-  overwrite;
-* a partition left with no rows is truncated with a static-partition
-  ``INSERT OVERWRITE``, Spark's own way to empty one partition.
+``(category, y, d)`` partitions that change: their new content is computed from
+the old rows of only those partitions (a partition filter prunes the listing) plus
+the batch, written beside the table, and swapped in (see ``plans/swap.py``), so that
+a write that stops midway can be finished.
 
 Only the partition list and the snapshot list reach the driver; both grow
 with runs and days, not with rows.
@@ -25,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.operators.envelopes import publication_keys
-from headline_lake.schemas import TRUSTED_COLUMNS, TRUSTED_PARTITIONS, TRUSTED_SCHEMA
+from headline_lake.plans.swap import Partition, finish_swaps, swap_partitions
+from headline_lake.schemas import TRUSTED_COLUMNS, TRUSTED_PARTITIONS
 from headline_lake.sources.cursors import append_cursor_rows
 from headline_lake.sources.raw import raw_lines, write_raw
 from headline_lake.sources.tables import read_table
@@ -37,9 +34,6 @@ from headline_lake.sources.trusted import (
 )
 from headline_lake.workspace import new_work_dir
 
-Partition = tuple[str, str | None, str | None]
-
-
 @dataclasses.dataclass(frozen=True)
 class Lake:
     """Folder roots of one lake."""
@@ -62,6 +56,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def loaded_runs(self) -> str:
+        return f"{self.root}/state/loaded_runs"
+
     @property
     def snapshot_index(self) -> str:
         return f"{self.root}/state/snapshot_index"
@@ -92,41 +90,6 @@ def _collect_partitions(df: DataFrame) -> set[Partition]:
     }
 
 
-def truncate_partitions(spark: SparkSession, root: str, partitions: set[Partition]) -> None:
-    """Empty the given trusted partitions with static ``INSERT OVERWRITE``."""
-    if not partitions:
-        return
-    table = f"trusted_{uuid.uuid4().hex}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRUSTED_SCHEMA)
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"PARTITIONED BY (category, y, d) LOCATION '{root}'"
-    )
-    try:
-        empty_row = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in TRUSTED_SCHEMA
-            if f.name not in TRUSTED_PARTITIONS
-        )
-        for category, y, d in sorted(partitions, key=str):
-            spec = ", ".join(
-                f"{name} = {_sql_literal(value)}"
-                for name, value in (("category", category), ("y", y), ("d", d))
-            )
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-                f"SELECT {empty_row} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def _sql_literal(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def replace_partitions(
     spark: SparkSession, batch: DataFrame, trusted_root: str, index_root: str | None = None
 ) -> dict:
@@ -134,12 +97,12 @@ def replace_partitions(
 
     This is the plain overwrite mode: older rows of touched partitions are
     gone, late articles included. Untouched partitions are not rewritten.
+    ``batch`` is computed twice, so it should be stored.
     """
     if index_root is not None:
         complete_snapshot_index(spark, trusted_root, index_root)
         append_snapshot_index(batch, index_root)
-    write_trusted(batch, trusted_root, mode="partitions")
-    return {"partitions_written": batch.select(*TRUSTED_PARTITIONS).distinct().count()}
+    return swap_partitions(spark, batch, trusted_root, set())
 
 
 def append_snapshot_index(df: DataFrame, index_root: str) -> None:
@@ -202,6 +165,7 @@ def merge_by_snapshot(
     staging_root: str,
     snapshots: DataFrame | None = None,
     index_root: str | None = None,
+    stored: bool = False,
 ) -> dict:
     """Upsert ``batch`` into the trusted layer by snapshot.
 
@@ -212,12 +176,13 @@ def merge_by_snapshot(
 
     Spark jobs: stage the batch, list its snapshots and partitions, find
     where those snapshots live today (index lookup, then a pruned scan of
-    narrow columns), list which affected partitions keep rows, then
-    overwrite the affected partitions with their kept rows plus the batch in
-    one write.
+    narrow columns), then write the affected partitions' kept rows plus the
+    batch once and swap them in. A ``stored`` batch comes straight from files and
+    is not staged again.
     """
-    batch_root = f"{staging_root}/batch"
-    staged = stage(spark, batch.select(*TRUSTED_COLUMNS), batch_root)
+    finish_swaps(spark, trusted_root)
+    batch = batch.select(*TRUSTED_COLUMNS)
+    staged = batch if stored else stage(spark, batch, f"{staging_root}/batch")
     batch_keys = staged.select("category", "ingestion_timestamp", "y", "d").distinct().collect()
     batch_partitions = {(r["category"], r["y"], r["d"]) for r in batch_keys}
     snapshot_list = sorted({(r["category"], r["ingestion_timestamp"]) for r in batch_keys})
@@ -241,7 +206,6 @@ def merge_by_snapshot(
     kept = existing.where(partition_filter(sorted(affected, key=str))).join(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
-    written = batch_partitions | _collect_partitions(kept)
     if index_root is not None:
         append_snapshot_index(
             spark.createDataFrame(
@@ -250,15 +214,8 @@ def merge_by_snapshot(
             ),
             index_root,
         )
-    # Dynamic overwrite writes into its own staging folder and swaps
-    # partitions only at commit, so the old rows can be read by the same job.
-    write_trusted(kept.unionByName(staged), trusted_root, mode="partitions")
-    truncate_partitions(spark, trusted_root, affected - written)
-    return {
-        "partitions_written": len(written),
-        "partitions_emptied": len(affected - written),
-        "batch_partitions": batch_partitions,
-    }
+    report = swap_partitions(spark, kept.unionByName(staged), trusted_root, affected)
+    return {**report, "batch_partitions": batch_partitions}
 
 
 def rekey_partitions(
@@ -271,6 +228,7 @@ def rekey_partitions(
     affected partition comes from an affected partition, so reading the
     affected partitions alone gives their complete new content.
     """
+    finish_swaps(spark, trusted_root)
     existing = read_trusted(spark, trusted_root)
     expected_y, expected_d = publication_keys()
     moves = (
@@ -292,13 +250,10 @@ def rekey_partitions(
         .select("*", *publication_keys())
         .select(*TRUSTED_COLUMNS)
     )
-    written = _collect_partitions(rekeyed)
     if index_root is not None:
         complete_snapshot_index(spark, trusted_root, index_root)
         append_snapshot_index(rekeyed, index_root)
-    write_trusted(rekeyed, trusted_root, mode="partitions")
-    truncate_partitions(spark, trusted_root, affected - written)
-    return {"partitions_written": len(written), "partitions_emptied": len(affected - written)}
+    return swap_partitions(spark, rekeyed, trusted_root, affected)
 
 
 def partition_file_stats(spark: SparkSession, root: str) -> list[tuple[Partition, int, int]]:
@@ -336,10 +291,9 @@ def compact(spark: SparkSession, trusted_root: str, target_bytes: int = 128 << 2
     of a rewritten partition gets a bucket in ``[0, n)`` from a hash of the
     row, and rows are repartitioned by partition and bucket, so a hot
     partition is spread over ``n`` tasks and ends with at most ``n`` files.
-    Rows are never changed, dropped or doubled. The rewritten partitions are
-    read and overwritten by one job; dynamic overwrite swaps each partition
-    only at commit.
+    Rows are never changed, dropped or doubled.
     """
+    finish_swaps(spark, trusted_root)
     stats = partition_file_stats(spark, trusted_root)
     plan = {
         key: max(1, -(-size // target_bytes))
@@ -354,7 +308,7 @@ def compact(spark: SparkSession, trusted_root: str, target_bytes: int = 128 << 2
     )
     rows = read_trusted(spark, trusted_root).where(partition_filter(sorted(plan, key=str)))
     with_bucket = rows.join(
-        F.broadcast(buckets),
+        buckets,
         [rows[c].eqNullSafe(buckets[c]) for c in TRUSTED_PARTITIONS],
     ).select(
         *(rows[c] for c in TRUSTED_COLUMNS),
@@ -362,14 +316,8 @@ def compact(spark: SparkSession, trusted_root: str, target_bytes: int = 128 << 2
             "_bucket"
         ),
     )
-    (
-        with_bucket.repartition(*TRUSTED_PARTITIONS, "_bucket")
-        .drop("_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TRUSTED_PARTITIONS)
-        .parquet(trusted_root)
-    )
+    dealt = with_bucket.repartition(*TRUSTED_PARTITIONS, "_bucket").drop("_bucket")
+    swap_partitions(spark, dealt, trusted_root, set(plan), rebalance=False)
     return {"partitions_compacted": len(plan)}
 
 

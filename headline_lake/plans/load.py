@@ -12,26 +12,28 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
 import logging
+from collections.abc import Callable, Iterable, Sized
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import run_day
-from headline_lake.operators.envelopes import (
-    flatten_envelopes,
-    parse_envelopes,
-    quarantine_reasons,
-)
-from headline_lake.operators.progress import pending_days
-from headline_lake.plans.lake import Lake, merge_by_snapshot
-from headline_lake.schemas import DEFAULT_RUN_TS
+from headline_lake.operators.envelopes import bad_lines, flatten_parsed, parse_envelopes
+from headline_lake.operators.progress import cursor_pairs, pending_days
+from headline_lake.plans.lake import Lake, merge_by_snapshot, stage
+from headline_lake.plans.swap import swap_partitions
+from headline_lake.schemas import DEFAULT_RUN_TS, RAW_PARTITIONS
 from headline_lake.sources.cursors import append_cursor_rows, cursor_rows, read_cursor_log
-from headline_lake.sources.raw import read_raw_root
-from headline_lake.sources.trusted import read_trusted
+from headline_lake.sources.raw import Run, landed_runs, read_raw_root, read_runs
+from headline_lake.sources.trusted import path_exists
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T", bound=Sized)
+
 
 @dataclasses.dataclass
 class CategoryReport:
@@ -68,18 +70,33 @@ def pending_plan(spark: SparkSession, lake: Lake) -> dict[str, list[dt.date]]:
     return plan
 
 
-def quarantine(
-    spark: SparkSession, lines: DataFrame, lake: Lake, whole_days: bool = False
-) -> DataFrame:
-    """Write lines that cannot give rows to the quarantine folder by category
-    and run day, with a reason; return what was set aside. ``whole_days`` says
-    that ``lines`` has all lines of its days, which then replace earlier ones."""
-    bad = quarantine_reasons(lines)
-    writer = bad.write.mode("overwrite" if whole_days else "append")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("category", "y", "d").parquet(
-        lake.quarantine
+def quarantine(spark: SparkSession, bad: DataFrame, lake: Lake, runs: Iterable[Run] = ()) -> None:
+    """Make ``bad`` (see ``bad_lines``) the quarantine of the ``runs`` it was found in.
+
+    Runs without bad lines leave the quarantine, and doing it again changes nothing.
+    """
+    swap_partitions(spark, bad, lake.quarantine, set(runs), RAW_PARTITIONS)
+
+
+def load_lines(
+    spark: SparkSession, lake: Lake, lines: DataFrame, runs: Iterable[Run], run_ts: dt.datetime
+) -> tuple[DataFrame, dict]:
+    """Quarantine, flatten and merge ``lines``, which are all lines of ``runs``.
+
+    Lines are read and parsed once; quarantine, rows, snapshots and counts come
+    from what that stored. Returns the batch rows and a report.
+    """
+    parsed = parse_envelopes(lines)
+    kept = F.when(~F.col("counting"), F.col("value")).alias("value")
+    columns = ["blank", "is_object", "counting", "ingestion_timestamp", "articles"]
+    parsed = stage(spark, parsed.select(*RAW_PARTITIONS, *columns, kept), lake.staging("parsed"))
+    quarantine(spark, bad_lines(parsed), lake, runs)
+    batch = flatten_parsed(parsed, run_ts)
+    snapshots = parsed.where("counting").select("category", "ingestion_timestamp")
+    merge_report = merge_by_snapshot(
+        spark, batch, lake.trusted, lake.staging("merge"), snapshots, lake.snapshot_index, stored=True
     )
-    return bad
+    return batch, {"lines": parsed, **merge_report}
 
 
 def load_days(
@@ -88,27 +105,10 @@ def load_days(
     days: dict[str, list[dt.date]],
     run_ts: dt.datetime,
 ) -> tuple[DataFrame, dict]:
-    """Quarantine, flatten and merge the raw lines of ``days``.
-
-    Returns the staged batch rows and a report. Raw day folders are read
-    twice (quarantine and rows); reading text twice is cheaper than writing
-    and re-reading a staged copy.
-    """
+    """Load the raw lines of ``days`` as ``load_lines`` does."""
     wanted = {c: [d.isoformat() for d in ds] for c, ds in days.items() if ds}
-    lines = read_raw_root(spark, lake.raw, wanted)
-    quarantine(spark, lines, lake, whole_days=True)
-    batch = flatten_envelopes(lines, run_ts)
-    staging = lake.staging("merge")
-    snapshots = (
-        parse_envelopes(lines.select("category", "value"))
-        .where("counting")
-        .select("category", "ingestion_timestamp")
-    )
-    merge_report = merge_by_snapshot(
-        spark, batch, lake.trusted, staging, snapshots, lake.snapshot_index
-    )
-    staged_batch = read_trusted(spark, f"{staging}/batch")
-    return staged_batch, {"lines": lines, **merge_report}
+    runs = landed_runs(spark, lake.raw, wanted)
+    return load_lines(spark, lake, read_raw_root(spark, lake.raw, wanted), runs, run_ts)
 
 
 def latest_publication_days(partitions: set) -> dict[str, dt.date]:
@@ -167,6 +167,25 @@ def _load_plan(
     ]
 
 
+def _load_each(
+    plan: dict[str, T], load: Callable[[dict[str, T]], list[CategoryReport]]
+) -> list[CategoryReport]:
+    """Load all categories of ``plan`` at once or, if that fails, one by one. Those
+    that fail again are named with the failure, and the others load."""
+    try:
+        return load(plan)
+    except Exception as error:
+        log.warning("loading categories one by one: %s", error)
+    reports = []
+    for category, part in sorted(plan.items()):
+        try:
+            reports += load({category: part})
+        except Exception as error:
+            log.warning("category %s failed: %s", category, error)
+            reports.append(CategoryReport(category, len(part), 0, 0, str(error)))
+    return reports
+
+
 def load_incremental(
     spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS
 ) -> list[CategoryReport]:
@@ -177,20 +196,54 @@ def load_incremental(
     report, and the others load.
     """
     plan = pending_plan(spark, lake)
-    if not plan:
-        return []
-    try:
-        return _load_plan(spark, lake, plan, run_ts)
-    except Exception as error:
-        log.warning("loading categories one by one: %s", error)
-    reports = []
-    for category, days in sorted(plan.items()):
-        try:
-            reports += _load_plan(spark, lake, {category: days}, run_ts)
-        except Exception as error:
-            log.warning("category %s failed: %s", category, error)
-            reports.append(CategoryReport(category, len(days), 0, 0, str(error)))
-    return reports
+    return _load_each(plan, lambda part: _load_plan(spark, lake, part, run_ts)) if plan else []
+
+
+LEDGER = "category string, y string, d string, run string, files string"
+
+
+def pending_runs(spark: SparkSession, lake: Lake) -> dict[str, dict[Run, str]]:
+    """Landed runs per category that the ledger of loaded runs does not have, up to
+    the day of the raw cursor, each with a digest of its files.
+
+    A run that lands on a day already loaded is pending, and so is one that
+    has landed again since.
+    """
+    cursors = {
+        row["category"]: row["raw_cursor"] for row in cursor_pairs(read_cursor_log(spark, lake.state)).collect()
+    }
+    loaded = set()
+    if path_exists(spark, lake.loaded_runs):
+        loaded = {tuple(row) for row in spark.read.schema(LEDGER).parquet(lake.loaded_runs).collect()}
+    pending: dict[str, dict[Run, str]] = {}
+    for run, names in landed_runs(spark, lake.raw).items():
+        category, y, d, _ = run
+        files = hashlib.sha256("/".join(sorted(names)).encode()).hexdigest()
+        if cursors.get(category) and f"{y}-{d}" <= cursors[category].isoformat() and (*run, files) not in loaded:
+            pending.setdefault(category, {})[run] = files
+    return pending
+
+
+def load_runs(spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list[CategoryReport]:
+    """Load every pending run, then enter it in the ledger and move cursors.
+
+    After a crash before the ledger, the same runs load again to the same table.
+    Categories fail alone, as in ``load_incremental``.
+    """
+
+    def load(plan: dict[str, dict[Run, str]]) -> list[CategoryReport]:
+        runs = {run: files for part in plan.values() for run, files in part.items()}
+        batch, report = load_lines(spark, lake, read_runs(spark, lake.raw, runs), runs, run_ts)
+        days = {category: {dt.date.fromisoformat(f"{y}-{d}") for _, y, d, _ in part} for category, part in plan.items()}
+        last_days = {category: max(own) for category, own in days.items()}
+        append_cursor_rows(trusted_cursor_rows(spark, report["batch_partitions"], last_days, run_ts), lake.state)
+        entries = spark.createDataFrame([(*run, files) for run, files in runs.items()], LEDGER)
+        entries.coalesce(1).write.mode("append").parquet(lake.loaded_runs)
+        lines, rows = _per_category_counts(report["lines"]), _per_category_counts(batch)
+        return [CategoryReport(c, len(days[c]), lines.get(c, 0), rows.get(c, 0)) for c in sorted(plan)]
+
+    plan = pending_runs(spark, lake)
+    return _load_each(plan, load) if plan else []
 
 
 def catch_up(

@@ -18,7 +18,7 @@ from headline_lake.functions.timefmt import run_day
 from headline_lake.operators import analytics, audits, envelopes, progress, responses
 from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
-from headline_lake.plans.ingest import IngestFailed, ingest_responses
+from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
 from headline_lake.schemas import DEFAULT_RUN_TS, TRUSTED_COLUMNS
 from headline_lake.sources.cursors import append_cursor_rows, read_cursor_log
 from headline_lake.sources.raw import raw_lines
@@ -48,7 +48,8 @@ def _cursor_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cursor_log")
 
 
-def _run_days_between(lines: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+def run_days_between(lines: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+    """Raw lines of the run days from ``since`` to ``until``."""
     day = run_day(F.col("y"), F.col("d"))
     return lines.where(day.between(F.lit(since), F.lit(until)))
 
@@ -87,7 +88,7 @@ def read_raw(
 def quarantine_bad_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside lines that cannot give trusted rows, in their own folder."""
     lake = lake_plans.new_lake(spark, "quarantine")
-    load_plans.quarantine(spark, _raw(spark, tables_dir), lake)
+    load_plans.quarantine(spark, envelopes.quarantine_reasons(_raw(spark, tables_dir)), lake)
     return _read_quarantine(spark, lake)
 
 
@@ -247,6 +248,14 @@ def ingest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
         return failure.landed
 
 
+def run_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every recorded fetch run end to end on an empty lake."""
+    lake = lake_plans.new_lake(spark, "feed")
+    for report in replay_feed(spark, lake, _responses(spark, tables_dir)):
+        _LOG.info("%s", report)
+    return read_trusted(spark, lake.trusted)
+
+
 # Trusted analytics -----------------------------------------------------------
 
 
@@ -367,7 +376,7 @@ def merge_trusted_batch(
     """Upsert the rows of a range of run days by snapshot."""
     lake = lake_plans.stage_tables(spark, tables_dir, "merge", raw=False, cursors=False)
     batch = envelopes.flatten_envelopes(
-        _run_days_between(_raw(spark, tables_dir), since, until), run_ts
+        run_days_between(_raw(spark, tables_dir), since, until), run_ts
     )
     lake_plans.merge_by_snapshot(
         spark, batch, lake.trusted, lake.staging("merge"), index_root=lake.snapshot_index
@@ -385,7 +394,7 @@ def replace_trusted_partitions(
     """Write a batch replacing whole publication partitions it touches."""
     lake = lake_plans.stage_tables(spark, tables_dir, "replace", raw=False, cursors=False)
     batch = envelopes.flatten_envelopes(
-        _run_days_between(_raw(spark, tables_dir), since, until), run_ts
+        run_days_between(_raw(spark, tables_dir), since, until), run_ts
     )
     staged = lake_plans.stage(spark, batch, lake.staging("batch"))
     lake_plans.replace_partitions(spark, staged, lake.trusted, lake.snapshot_index)

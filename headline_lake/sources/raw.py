@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.schemas import RAW_PARTITIONS, RAW_SCHEMA
+from headline_lake.sources.store import Store
 
 
 def write_raw(envelopes: DataFrame, root: str) -> None:
@@ -53,15 +54,51 @@ def read_raw_root(
         paths = _existing_day_paths(spark, root, days)
         if not paths:
             return spark.createDataFrame([], RAW_SCHEMA)
+    return _read_folders(spark, root, paths)
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     return (
         spark.read.schema(RAW_SCHEMA)
         .option("basePath", root)
         .option("lineSep", "\n")
-        .text(paths)
+        .text(folders)
         .select(*RAW_PARTITIONS, "value")
     )
 
 
+Run = tuple[str, str, str, str]
+
+
+def run_folder(spark: SparkSession, root: str, run: Run) -> str:
+    """The folder of one run."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "/".join([root, *(f"{column}={escape(value)}" for column, value in zip(RAW_PARTITIONS, run))])
+
+
+def landed_runs(
+    spark: SparkSession, root: str, days: dict[str, Iterable[str]] | None = None
+) -> dict[Run, list[str]]:
+    """The runs that have landed, as ``(category, y, d, run)`` with their file names.
+
+    ``days`` is as in ``read_raw_root``. A run that lands again has other files.
+    """
+    store = Store(spark, root)
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    folders = [f"{root}/category=*/y=*/d=*"] if days is None else _existing_day_paths(spark, root, days)
+    runs: dict[Run, list[str]] = {}
+    for path in (path for folder in folders for path in store.found(f"{folder}/run=*/*")):
+        *parts, name = path.split("/")[-5:]
+        runs.setdefault(tuple(unescape(part.split("=", 1)[1]) for part in parts), []).append(name)
+    return runs
+
+
+def read_runs(spark: SparkSession, root: str, runs: Iterable[Run]) -> DataFrame:
+    """Read the raw lines of chosen runs; only their folders are opened."""
+    folders = [run_folder(spark, root, run) for run in sorted(runs)]
+    return _read_folders(spark, root, folders) if folders else spark.createDataFrame([], RAW_SCHEMA)
+
+
 def _existing_day_paths(
     spark: SparkSession, root: str, days: dict[str, Iterable[str]]
 ) -> list[str]:

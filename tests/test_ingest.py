@@ -49,11 +49,10 @@ def test_fetch_run_lands_successes_and_names_failures(spark):
     assert sorted(r.category for r in landed) == [
         "business", "entertainment", "general", "health", "technology",
     ]
-    staged = glob.glob(f"{lake.root}/staging/responses-*")
-    assert len(staged) == 1
-    assert spark.read.parquet(staged[0]).count() == 11
-    outcomes = glob.glob(f"{lake.root}/staging/outcomes-*")
-    assert outcomes and "error" not in spark.read.parquet(*outcomes).columns
+    passes = [glob.glob(f"{lake.root}/staging/responses-*/{name}") for name in ("first", "second")]
+    first, second = (spark.read.parquet(*found) for found in passes)
+    assert (first.count(), second.count()) == (7, 4)
+    assert first.agg({"requested_at": "max"}).first()[0] < second.agg({"requested_at": "min"}).first()[0]
     lines = read_raw_root(spark, lake.raw).collect()
     assert len(lines) == 5
     for line in lines:

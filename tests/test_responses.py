@@ -6,9 +6,11 @@ import datetime as dt
 from headline_lake.operators.responses import (
     classify_responses,
     request_outcomes,
+    run_report,
     serialize_envelopes,
 )
-from headline_lake.plans.fetch import fetch_snapshots
+from headline_lake.plans.fetch import fetch_in_passes, live_answers
+from headline_lake.workspace import new_work_dir
 
 RUN_TS = dt.datetime(2024, 4, 1, 9, 10, 7, 12300, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -77,9 +79,17 @@ def test_fetch_operator_retries_once_and_redacts(spark):
             return 200, '{"totalResults": 1, "articles": [{}]}', None
         raise TimeoutError("no answer from https://feed.example/v2?apiKey=FAKE123")
 
-    rows = fetch_snapshots(requests, transport, timeout=1.0, pause=0.0, partitions=2).collect()
+    answer = live_answers(transport, timeout=1.0, pause=0.0, partitions=2)
+    rows = fetch_in_passes(spark, requests, answer, new_work_dir(spark, "fetch")).collect()
     attempts = sorted((r.request_id, r.attempt, r.status_code) for r in rows)
     assert attempts == [(1, 1, 200), (2, 1, 502), (2, 2, 200), (3, 1, None), (3, 2, None)]
     errors = [r.error for r in rows if r.request_id == 3]
     assert all(e and "FAKE123" not in e for e in errors)
     assert [r.error for r in rows if r.request_id == 2 and r.attempt == 1] == ["HTTP 502"]
+
+
+def test_bodies_are_not_shuffled_to_group_attempts(spark):
+    for grouped in (request_outcomes, run_report):
+        plan = grouped(_responses(spark))._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+        assert aggregates and not any("body" in line for line in aggregates)
