@@ -21,6 +21,7 @@ FAST = sorted(
         "repair_trusted_keys",
         "load_trusted_stream",
         "ingest_raw",
+        "run_daily_feed",
     }
 )
 WRITING = [
@@ -31,6 +32,7 @@ WRITING = [
     "reload_trusted_range",
     "load_trusted",
     "load_trusted_stream",
+    "run_daily_feed",
 ]
 
 
