@@ -146,7 +146,8 @@ def trusted_cursor_rows(
     )
 
 
-def _per_category_counts(df: DataFrame) -> dict[str, int]:
+def category_counts(df: DataFrame) -> dict[str, int]:
+    """How many rows each category has."""
     return {r["category"]: r["n"] for r in df.groupBy("category").agg(F.count("*").alias("n")).collect()}
 
 
@@ -160,14 +161,14 @@ def _load_plan(
         ),
         lake.state,
     )
-    lines = _per_category_counts(report["lines"])
-    rows = _per_category_counts(batch)
+    lines = category_counts(report["lines"])
+    rows = category_counts(batch)
     return [
         CategoryReport(c, len(ds), lines.get(c, 0), rows.get(c, 0)) for c, ds in sorted(plan.items())
     ]
 
 
-def _load_each(
+def load_each(
     plan: dict[str, T], load: Callable[[dict[str, T]], list[CategoryReport]]
 ) -> list[CategoryReport]:
     """Load all categories of ``plan`` at once or, if that fails, one by one. Those
@@ -196,7 +197,7 @@ def load_incremental(
     report, and the others load.
     """
     plan = pending_plan(spark, lake)
-    return _load_each(plan, lambda part: _load_plan(spark, lake, part, run_ts)) if plan else []
+    return load_each(plan, lambda part: _load_plan(spark, lake, part, run_ts)) if plan else []
 
 
 LEDGER = "category string, y string, d string, run string, files string"
@@ -239,11 +240,11 @@ def load_runs(spark: SparkSession, lake: Lake, run_ts: dt.datetime = DEFAULT_RUN
         append_cursor_rows(trusted_cursor_rows(spark, report["batch_partitions"], last_days, run_ts), lake.state)
         entries = spark.createDataFrame([(*run, files) for run, files in runs.items()], LEDGER)
         entries.coalesce(1).write.mode("append").parquet(lake.loaded_runs)
-        lines, rows = _per_category_counts(report["lines"]), _per_category_counts(batch)
+        lines, rows = category_counts(report["lines"]), category_counts(batch)
         return [CategoryReport(c, len(days[c]), lines.get(c, 0), rows.get(c, 0)) for c in sorted(plan)]
 
     plan = pending_runs(spark, lake)
-    return _load_each(plan, load) if plan else []
+    return load_each(plan, load) if plan else []
 
 
 def catch_up(

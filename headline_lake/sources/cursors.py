@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.schemas import CURSOR_SCHEMA
+from headline_lake.sources.store import file_path
 
 
 def read_cursor_log(spark: SparkSession, state_root: str) -> DataFrame:
@@ -48,7 +49,7 @@ def read_plain_cursor_files(spark: SparkSession, root: str, layer: str) -> DataF
     ``path, layer, category, body`` rows, one per file, ready for
     :func:`headline_lake.operators.progress.parse_cursor_files`. A category
     without a file has no row: it has no cursor."""
-    path = F.col("_metadata.file_path")
+    path = file_path()
     return (
         spark.read.option("wholetext", "true")
         .text(f"{root.rstrip('/')}/*/cursor.txt")

@@ -7,13 +7,14 @@ survive a round trip and can be quarantined later instead of failing a load.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.schemas import RAW_PARTITIONS, RAW_SCHEMA
-from headline_lake.sources.store import Store
+from headline_lake.sources.store import Store, file_path
 
 
 def write_raw(envelopes: DataFrame, root: str) -> None:
@@ -126,19 +127,32 @@ def raw_lines(df: DataFrame) -> DataFrame:
 _PLAIN_PATH = r"/([^/]+)/y=([^/]+)/d=([^/]+)/data_([^/]+)\.json$"
 
 
-def read_plain_raw(spark: SparkSession, root: str) -> DataFrame:
+def plain_run_files(spark: SparkSession, root: str) -> dict[Run, str]:
+    """The file of every run under ``root``, by listing alone."""
+    found = {}
+    for path in Store(spark, root).found(f"{root}/*/y=*/d=*/data_*.json"):
+        parts = re.search(_PLAIN_PATH, path)
+        if parts:
+            found[parts.groups()] = path
+    return found
+
+
+def read_plain_raw(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw lines stored one object per run under
     ``<category>/y=<yyyy-MM>/d=<dd>/data_<run>.json``.
 
-    The folders are not ``key=value`` at every level, so partition discovery
-    is off (recursive lookup) and the values come from each file's path.
+    ``paths`` are files or a folder. The folders are not ``key=value`` at every level,
+    so partition discovery is off (recursive lookup) and the values come from each
+    file's path.
     """
-    path = F.col("_metadata.file_path")
+    if not paths:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    path = file_path()
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "data_*.json")
         .option("lineSep", "\n")
-        .text(root)
+        .text(paths)
         .select(
             F.regexp_extract(path, _PLAIN_PATH, 1).alias("category"),
             F.regexp_extract(path, _PLAIN_PATH, 2).alias("y"),

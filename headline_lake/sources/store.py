@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_path() -> Column:
+    """The path of the file that a row was read from, as it is written, not as a URL."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 class Store:
@@ -37,10 +43,14 @@ class Store:
     def write(self, name: str, text: str) -> None:
         """Write a file that is whole as soon as it has its name."""
         draft = f"{name}.draft"
-        stream = self._fs.create(self.path(draft), True)
+        self.replace(draft, text)
+        self.move(draft, name)
+
+    def replace(self, name: str, text: str) -> None:
+        """Write a small file in place of the one that has its name."""
+        stream = self._fs.create(self.path(name), True)
         stream.write(bytearray(text.encode()))
         stream.close()
-        self.move(draft, name)
 
     def read(self, name: str) -> str:
         stream = self._fs.open(self.path(name))
