@@ -72,6 +72,34 @@ def snapshot_inventory(lines: DataFrame) -> DataFrame:
     ).where("_counting").drop("_counting")
 
 
+def snapshot_page_totals(lines: DataFrame) -> DataFrame:
+    """Per snapshot the declared total and the articles landed over all its pages.
+
+    A line landed twice is one page; pages are told apart by digest, so that lines are
+    not shuffled.
+    """
+    elements = F.size(F.filter("articles", lambda a: a.isNotNull()))
+    pages = (
+        parse_envelopes(lines.select("category", "value"))
+        .select(
+            "category", "ingestion_timestamp", "total_results",
+            F.sha2("value", 256).alias("page"), F.greatest(elements, F.lit(0)).alias("articles"),
+        )
+        .groupBy("category", "ingestion_timestamp", "page")
+        .agg(F.max("total_results").alias("declared"), F.max("articles").alias("articles"))
+    )
+    totals = pages.groupBy("category", "ingestion_timestamp").agg(
+        F.count("*").alias("pages"),
+        F.max("declared").alias("declared_total"),
+        F.coalesce(F.sum("articles"), F.lit(0)).alias("articles"),
+    )
+    missing = F.col("declared_total") - F.col("articles")
+    # Lines that do not count share the null stamp; an earlier filter would parse twice.
+    return totals.where(F.col("ingestion_timestamp").isNotNull()).withColumns(
+        {"missing": missing, "truncated": missing > 0}
+    )
+
+
 def duplicate_raw_lines(lines: DataFrame) -> DataFrame:
     """Lines landed more than once in the same run partition, byte for byte."""
     return (

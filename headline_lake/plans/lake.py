@@ -25,6 +25,7 @@ from headline_lake.plans.swap import Partition, finish_swaps, swap_partitions
 from headline_lake.schemas import TRUSTED_COLUMNS, TRUSTED_PARTITIONS
 from headline_lake.sources.cursors import append_cursor_rows
 from headline_lake.sources.raw import raw_lines, write_raw
+from headline_lake.sources.store import Store
 from headline_lake.sources.tables import read_table
 from headline_lake.sources.trusted import (
     partition_filter,
@@ -48,6 +49,10 @@ class Lake:
     def trusted(self) -> str:
         return f"{self.root}/trusted"
 
+    @property
+    def refined(self) -> str:
+        return f"{self.root}/refined"
+
     @property
     def state(self) -> str:
         return f"{self.root}/state/cursors"
@@ -256,6 +261,15 @@ def rekey_partitions(
     return swap_partitions(spark, rekeyed, trusted_root, affected)
 
 
+def partition_files(spark: SparkSession, root: str) -> dict[Partition, list[str]]:
+    """The file names of every stored partition, from the listing alone."""
+    found: dict[Partition, list[str]] = {}
+    for path in Store(spark, root).found(f"{root}/category=*/y=*/d=*/*.parquet"):
+        *folders, name = path.split("/")[-4:]
+        found.setdefault(tuple(_partition_value(f.split("=", 1)[1]) for f in folders), []).append(name)
+    return found
+
+
 def partition_file_stats(spark: SparkSession, root: str) -> list[tuple[Partition, int, int]]:
     """``((category, y, d), files, bytes)`` per stored partition, from the
     file listing only."""

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import run_day
-from headline_lake.operators import analytics, audits, envelopes, progress, responses
+from headline_lake.operators import analytics, audits, envelopes, headlines, progress, responses
 from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
 from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
+from headline_lake.plans.refine import read_refined, refresh_articles
 from headline_lake.schemas import DEFAULT_RUN_TS, TRUSTED_COLUMNS
 from headline_lake.sources.cursors import append_cursor_rows, read_cursor_log
 from headline_lake.sources.raw import raw_lines
@@ -117,6 +118,11 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.snapshot_inventory(_raw(spark, tables_dir))
 
 
+def snapshot_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared and landed articles of each snapshot, to spot truncated runs."""
+    return audits.snapshot_page_totals(_raw(spark, tables_dir))
+
+
 def duplicate_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines landed more than once in one run partition."""
     return audits.duplicate_raw_lines(_raw(spark, tables_dir))
@@ -332,6 +338,28 @@ def reconcile_raw_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.reconcile_raw_trusted(_raw(spark, tables_dir), _trusted(spark, tables_dir))
 
 
+def headline_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines that entered, stayed and dropped out from snapshot to snapshot."""
+    return headlines.headline_turnover(_trusted(spark, tables_dir))
+
+
+def trending_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Headline terms that rise most over the week before."""
+    return headlines.trending_terms(_trusted(spark, tables_dir), k)
+
+
+def article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wording of each article and how long it held."""
+    return headlines.article_versions(_trusted(spark, tables_dir))
+
+
+def refine_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the refined layer: one typed row per article."""
+    lake = lake_plans.stage_tables(spark, tables_dir, "refine", raw=False, cursors=False)
+    refresh_articles(spark, lake)
+    return read_refined(spark, lake)
+
+
 # Trusted writes ----------------------------------------------------------------
 
 

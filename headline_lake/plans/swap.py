@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,11 @@ MOVERS = 16
 Partition = tuple[str | None, ...]
 
 
-def partition_folder(spark: SparkSession, by: tuple[str, ...], partition: Partition) -> str:
-    """The partition's folder, such as ``category=<c>/y=<y>/d=<d>``, as Spark names it."""
+def partition_folders(spark: SparkSession, by: tuple[str, ...], partitions: set[Partition]) -> list[str]:
+    """Folders of partitions, such as ``category=<c>/y=<y>/d=<d>``, as Spark names them."""
     names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return "/".join(
-        names.getPartitionPathString(column, value) for column, value in zip(by, partition)
-    )
+    folder = cache(lambda column, value: names.getPartitionPathString(column, value))
+    return ["/".join(map(folder, by, partition)) for partition in partitions]
 
 
 def _finish(store: Store, root: str, swap: str) -> None:
@@ -97,7 +97,7 @@ def swap_partitions(
     swap = f"{root}_swaps/{uuid.uuid4().hex}"
     dealt = rows.hint("rebalance", *by) if rebalance else rows
     dealt.write.mode("append").partitionBy(*by).parquet(f"{swap}/new")
-    plan: dict[str, list[str]] = {partition_folder(spark, by, partition): [] for partition in changed}
+    plan: dict[str, list[str]] = {folder: [] for folder in partition_folders(spark, by, changed)}
     for path in store.found("/".join([f"{swap}/new", *[f"{column}=*" for column in by], "*"])):
         *folders, name = path.split("/")[-len(by) - 1 :]
         plan.setdefault("/".join(folders), []).append(name)

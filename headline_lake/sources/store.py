@@ -16,11 +16,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._jvm = spark.sparkContext._jvm
+        # Looked up once: each part of a Java name costs a call.
+        self.path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self.path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(name)
-
     def exists(self, name: str) -> bool:
         return self._fs.exists(self.path(name))
 
