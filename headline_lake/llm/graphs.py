@@ -92,9 +92,10 @@ def link_by_keys(
     so a key filled by one group gives no further pairs.
     """
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = durable(keyed.join(common, "key"))
-    if "sign" not in keyed.columns:
-        shared = shared.withColumn("sign", F.col("id"))
+    sign = F.first("sign") if "sign" in keyed.columns else F.col("id")
+    members = keyed.join(common, "key").groupBy("id").agg(F.collect_list("key").alias("keys"), sign.alias("sign"))
+    members = durable(members)
+    shared = members.select(F.explode("keys").alias("key"), "id", "sign")
     hubs = shared.groupBy("key").agg(F.min("id").alias("least")).join(
         shared.select("key", F.col("id").alias("least"), F.col("sign").alias("mark")),
         ["key", "least"],
@@ -106,8 +107,9 @@ def link_by_keys(
         .distinct()
     )
     groups = connected_components(first)
-    placed = shared.join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    # Items meet their group as one row each, before their keys are dealt out again.
+    placed = members.join(groups, "id", "left").select(
+        F.explode("keys").alias("key"), "id", "sign", F.coalesce("component", "id").alias("component")
     )
     largest = (
         placed.groupBy("key", "component")
