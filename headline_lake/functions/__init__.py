@@ -1,35 +1 @@
-"""Column expressions: time parsing and rendering, JSON line checks."""
-
-from headline_lake.functions.jsontext import (
-    is_blank,
-    is_json_object,
-    variant_is_integer,
-    variant_is_string,
-)
-from headline_lake.functions.timefmt import (
-    day_dir,
-    day_key,
-    ingestion_instant,
-    ingestion_stamp,
-    month_key,
-    publication_instant,
-    run_id,
-    utc_date,
-    utc_wall,
-)
-
-__all__ = [
-    "day_dir",
-    "day_key",
-    "ingestion_instant",
-    "ingestion_stamp",
-    "is_blank",
-    "is_json_object",
-    "month_key",
-    "publication_instant",
-    "run_id",
-    "utc_date",
-    "utc_wall",
-    "variant_is_integer",
-    "variant_is_string",
-]
+"""Column expressions shared by all layers."""
