@@ -10,13 +10,24 @@ text is one JSON object" test also requires the trimmed text to start with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON insignificant white space.
 JSON_WHITESPACE = " \t\r\n"
 
 
+def parse_json_column(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the JSON text parsed to a variant, null if it doesn't parse.
+
+    Of equal names in one object the last counts, as in most JSON readers. Spark
+    rejects such objects unless a session option allows them, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` in the session of ``df``.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(name, F.try_parse_json(text))
+
+
 def is_blank(text: Column) -> Column:
     """True when the text is empty or white space only."""
     return F.coalesce(text.rlike(r"^\s*\z"), F.lit(True))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from headline_lake.functions.jsontext import (
     is_blank,
     is_json_object,
+    parse_json_column,
     variant_is_integer,
     variant_is_string,
 )
@@ -84,7 +85,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     stamp = F.try_variant_get(parsed, "$.metadata.ingestion_timestamp", "variant")
     total = F.try_variant_get(parsed, "$.data.totalResults", "variant")
     return (
-        lines.withColumn("_parsed", F.try_parse_json("value"))
+        parse_json_column(lines, "value", "_parsed")
         .withColumn("is_object", is_json_object(F.col("value"), parsed))
         .select(
             "*",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headline_lake.functions.jsontext import (
     JSON_WHITESPACE,
     is_json_object,
+    parse_json_column,
     variant_is_integer,
     variant_is_string,
 )
@@ -43,7 +44,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     total = F.try_variant_get(parsed, "$.totalResults", "variant")
     status = F.try_variant_get(parsed, "$.status", "variant")
     return (
-        responses.withColumn("_parsed", F.try_parse_json("body"))
+        parse_json_column(responses, "body", "_parsed")
         .withColumn("is_object", is_json_object(F.col("body"), parsed))
         .select(
             "*",

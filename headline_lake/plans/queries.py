@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import run_day
-from headline_lake.operators import analytics, audits, envelopes, headlines, progress, responses
+from headline_lake.operators import analytics, audits, envelopes, headlines, json_fields, progress, responses
 from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
 from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
@@ -123,6 +123,11 @@ def snapshot_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.snapshot_page_totals(_raw(spark, tables_dir))
 
 
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JSON field the feed has sent, by path and type, with its first and last day."""
+    return json_fields.field_profile(_raw(spark, tables_dir))
+
+
 def duplicate_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines landed more than once in one run partition."""
     return audits.duplicate_raw_lines(_raw(spark, tables_dir))
