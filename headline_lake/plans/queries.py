@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import run_day
-from headline_lake.operators import analytics, audits, envelopes, headlines, json_fields, progress, responses
+from headline_lake.operators import analytics, audits, envelopes, headlines, json_fields, progress, responses, stories
 from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
 from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
@@ -353,6 +353,11 @@ def trending_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     return headlines.trending_terms(_trusted(spark, tables_dir), k)
 
 
+def group_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each article's story across outlets and categories, and which article had it first."""
+    return stories.group_stories(_trusted(spark, tables_dir))
+
+
 def article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wording of each article and how long it held."""
     return headlines.article_versions(_trusted(spark, tables_dir))
