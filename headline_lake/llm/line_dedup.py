@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headline_lake.llm.graphs import durable, link_by_keys
+from headline_lake.llm.columns import set_aside
+from headline_lake.operators.links import durable, link_by_keys
 
 BITS = 63
 LANES = 3
@@ -163,9 +164,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     dropped, and null texts stay null. Rows alike in id and text count as one
     document and come back as often as they came.
     """
+    docs, names = set_aside(docs, "doc_id", "text")
     dropped = repeated_lines(docs, similarity).groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("_dropped"))
     dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_dropped")
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_dropped", at))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(dropped, same, "left").withColumn("text", text).select(*docs.columns)
+    return docs.join(dropped, same, "left").withColumn("text", text).select(*docs.columns).withColumnsRenamed(names)

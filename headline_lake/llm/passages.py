@@ -23,8 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headline_lake.llm.graphs import durable
 from headline_lake.llm.keyfilter import KeyFilter
+from headline_lake.operators.links import durable
 
 ANCHOR = 16
 SEGMENT = 1 << 20

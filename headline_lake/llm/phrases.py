@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_lake.llm.blocks import word_blocks
-from headline_lake.llm.graphs import durable
 from headline_lake.llm.keyfilter import KeyFilter
+from headline_lake.operators.links import durable
 
 LONGEST = 4
 BURST = 1 << 12

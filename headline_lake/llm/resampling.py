@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_lake.llm.blocks import word_blocks
-from headline_lake.llm.graphs import durable
+from headline_lake.operators.links import durable
 
 BUCKETS = 10_000
 LONGEST = 3

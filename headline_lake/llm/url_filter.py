@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headline_lake.llm.graphs import durable
+from headline_lake.llm.columns import set_aside
+from headline_lake.operators.links import durable
 
 ORDER = 5
 BLOCK = 5000
@@ -149,6 +150,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     empty text; they are allowed, as is everything undecided if no rule blocks
     or none allows a URL. Older columns with the four names are replaced.
     """
+    pages, names = set_aside(pages.drop("host", "path", "rule", "verdict"), url.lower())
     host, path = host_and_path(F.col(url))
     found = pages.withColumns({"host": host, "path": path})
     found = found.withColumn("rule", deciding_rule(F.col("host"), F.col("path"), rules))
@@ -180,4 +182,4 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
         judged = settled.where(~unsure).unionByName(guessed)
     return judged.withColumn("verdict", F.when(F.col("verdict"), "allow").otherwise("block")).withColumn(
         "rule", F.col("rule.name")
-    )
+    ).withColumnsRenamed(names)

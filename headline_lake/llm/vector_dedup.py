@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headline_lake.llm.graphs import connected_components, durable
 from headline_lake.llm.vectors import matrix, usable
+from headline_lake.operators.links import connected_components, durable
 
 CENTRES = 16
 SAMPLE = 20_000

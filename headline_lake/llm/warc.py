@@ -28,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headline_lake.llm.graphs import durable
+from headline_lake.operators.links import durable
 
 ARCHIVE_BYTES = 1 << 30
 BLOCK_LINES = 1000
