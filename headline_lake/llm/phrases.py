@@ -8,7 +8,8 @@ runs, and the runs of all tasks are merged by the first two words.
 A sequence is at most as frequent as any pair of neighbours in it. So words and pairs
 are counted by hash first, and sequences end where a pair is rare. A filter of bounded
 size tells tasks which are frequent. It may let a rare one pass, which costs work but
-changes no count.
+changes no count. The hashes have a few times as many values as the texts have words, so
+they stay short in small collections.
 """
 
 from __future__ import annotations
@@ -53,20 +54,20 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
                 before = words[1 - LONGEST :] if len(words) >= LONGEST else (before + words)[1 - LONGEST :]
 
 
-def _keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers for words and for pairs of neighbours, by hash. Breaks and pairs with
-    a break have -1."""
+def _keys(words: list[bytes], slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below ``slots`` for words and for pairs of neighbours, by hash. Breaks
+    and pairs with a break have -1."""
     hashes = np.fromiter(map(crc32, words), np.int64, len(words))
     hashes[np.fromiter(map(b".".__eq__, words), bool, len(words))] = -1
-    pairs = np.where((hashes[:-1] >= 0) & (hashes[1:] >= 0), hashes[:-1] * PRIME + hashes[1:], -1)
-    return hashes, pairs
+    pairs = np.where((hashes[:-1] >= 0) & (hashes[1:] >= 0), (hashes[:-1] * PRIME + hashes[1:]) % slots, -1)
+    return np.where(hashes >= 0, hashes % slots, -1), pairs
 
 
-def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_keys(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     """Counts of the numbers of words and pairs."""
     for batch in batches:
         for _, words in _words(batch):
-            found = np.concatenate(_keys(words))
+            found = np.concatenate(_keys(words, slots))
             keys, counts = np.unique(found[found >= 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
@@ -116,7 +117,9 @@ class PhraseTrie:
             yield from sorted((first + b" " + words, n) for words, n in tree.items())
 
 
-def count_sequences(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
+def count_sequences(
+    batches: Iterator[pa.RecordBatch], frequent: KeyFilter, slots: int
+) -> Iterator[pa.RecordBatch]:
     """Counts of frequent words and of sequences of frequent pairs. From each word only
     the longest sequence is counted; shorter ones are its beginnings. The empty
     phrase stands for all words."""
@@ -131,7 +134,7 @@ def count_sequences(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> I
     for batch in batches:
         for lang, line in _words(batch):
             counts, trie = words_of.setdefault(lang, Counter()), tries.setdefault(lang, PhraseTrie())
-            keys, pairs = _keys(line)
+            keys, pairs = _keys(line, slots)
             own = slice(0, len(line) + 1 - LONGEST)
             counts[b""] += int((keys[own] >= 0).sum())
             counts.update(map(line.__getitem__, np.flatnonzero(frequent.passes(keys[own])).tolist()))
@@ -157,14 +160,21 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     ``phrase``, ``size`` (words) and ``n``. The empty phrase counts all words."""
     lang = F.coalesce("lang", F.lit("und")).alias("lang")
     texts = docs.select(lang, F.col("text").cast("binary").alias("text"))
-    keys = texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = 1 << max(20, size.bit_length())
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_keys(batches, slots)
+
+    keys = texts.mapInArrow(number, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = KeyFilter(durable(keys.where(F.col("n") >= least).select("key")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_sequences(batches, frequent)
+        return count_sequences(batches, frequent, slots)
 
     runs = texts.mapInArrow(count, COUNTS).withColumn("phrase", F.col("phrase").cast("string"))
-    runs = runs.withColumn("head", F.substring_index("phrase", " ", 2)).repartition("lang", "head")
+    head = F.substring_index("phrase", " ", 2)
+    runs = runs.repartition("lang", head).withColumn("head", head)
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     sizes = F.sequence(F.least(size, F.lit(2)), size)
     begun = runs.select("lang", "head", "phrase", "n", F.explode(sizes).alias("size"))
