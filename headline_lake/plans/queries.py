@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from headline_lake.functions.timefmt import run_day
 from headline_lake.operators import analytics, audits, envelopes, headlines, json_fields, progress, responses, stories
+from headline_lake.plans import erase
 from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
 from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
@@ -404,6 +405,22 @@ def reload_trusted_range(
     return read_trusted(spark, lake.trusted)
 
 
+def erase_outlet(
+    spark: SparkSession,
+    tables_dir: str,
+    source_id: str = "central-wire",
+    source_name: str = "Central Wire",
+    since: dt.date = dt.date(2024, 3, 1),
+    until: dt.date = dt.date(2024, 3, 31),
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Erase an outlet, then rebuild a range of run days to show that it stays away."""
+    lake = lake_plans.stage_tables(spark, tables_dir, "erase", cursors=False)
+    erase.erase_outlet(spark, lake, source_id, source_name)
+    load_plans.reload_range(spark, lake, since, until, run_ts)
+    return read_trusted(spark, lake.trusted)
+
+
 def merge_trusted_batch(
     spark: SparkSession,
     tables_dir: str,

@@ -83,6 +83,7 @@ def swap_partitions(
     changed: set[Partition],
     by: tuple[str, ...] = TRUSTED_PARTITIONS,
     rebalance: bool = True,
+    form: str = "parquet",
 ) -> dict[str, int]:
     """Make ``rows`` the whole content of the ``changed`` partitions.
 
@@ -90,13 +91,13 @@ def swap_partitions(
     rows end up empty. ``rows`` may be read from the table itself. They are first
     rebalanced by partition: adaptive execution then writes a small partition as one
     file and splits a hot one across tasks. Without ``rebalance`` they stay in the
-    tasks they are in.
+    tasks they are in. ``form`` is the format of the table's files.
     """
     finish_swaps(spark, root)
     store = Store(spark, root)
     swap = f"{root}_swaps/{uuid.uuid4().hex}"
     dealt = rows.hint("rebalance", *by) if rebalance else rows
-    dealt.write.mode("append").partitionBy(*by).parquet(f"{swap}/new")
+    dealt.write.mode("append").partitionBy(*by).format(form).save(f"{swap}/new")
     plan: dict[str, list[str]] = {folder: [] for folder in partition_folders(spark, by, changed)}
     for path in store.found("/".join([f"{swap}/new", *[f"{column}=*" for column in by], "*"])):
         *folders, name = path.split("/")[-len(by) - 1 :]

@@ -20,11 +20,13 @@ FAST = sorted(
         "replace_trusted_partitions",
         "repair_trusted_keys",
         "load_trusted_stream",
+        "erase_outlet",
         "ingest_raw",
         "run_daily_feed",
     }
 )
 WRITING = [
+    "erase_outlet",
     "ingest_raw",
     "merge_trusted_batch",
     "replace_trusted_partitions",
