@@ -21,6 +21,7 @@ from headline_lake.plans import lake as lake_plans
 from headline_lake.plans import load as load_plans
 from headline_lake.plans.ingest import IngestFailed, ingest_responses, replay_feed
 from headline_lake.plans.refine import read_refined, refresh_articles
+from headline_lake.plans.suggest import suggest_categories as suggest
 from headline_lake.schemas import DEFAULT_RUN_TS, TRUSTED_COLUMNS
 from headline_lake.sources.cursors import append_cursor_rows, read_cursor_log
 from headline_lake.sources.raw import raw_lines
@@ -359,6 +360,11 @@ def group_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stories.group_stories(_trusted(spark, tables_dir))
 
 
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A topical category for each article that only the general feed lists."""
+    return suggest(_trusted(spark, tables_dir))
+
+
 def article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wording of each article and how long it held."""
     return headlines.article_versions(_trusted(spark, tables_dir))
