@@ -81,6 +81,11 @@ def read_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, dict(line.split(": ", 1) for line in answer.decode().split("\r\n")[1:]), payload
 
 
+def arrow_address(folder: str) -> str:
+    """The folder as Arrow names it: Hadoop's ``s3a`` is its ``s3``."""
+    return "s3" + folder.removeprefix("s3a") if folder.startswith("s3a://") else folder
+
+
 def write_archives(pages: DataFrame, folder: str, date: datetime = datetime(2024, 1, 1, tzinfo=UTC)) -> DataFrame:
     """Write every page (``page_id``, ``url``, ``html``) as a record.
 
@@ -104,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str, date: datetime = datetime(2024
     rows = rows.withColumn("first", F.coalesce("first", "page_id"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = FileSystem.from_uri(arrow_address(folder))
         store.create_dir(root, recursive=True)
         out, name, at = None, "", 0
         try:
@@ -138,7 +143,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = FileSystem.from_uri(arrow_address(folder))
         store.create_dir(root, recursive=True)
         waiting, name, at = pd.DataFrame(), f"{uuid.uuid4().hex}.index.gz", 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -183,7 +188,7 @@ def look_up(wanted: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
     ends = [(row["part"], tuple(row["last"])) for row in last]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = FileSystem.from_uri(arrow_address(folder))
 
         @lru_cache(BLOCKS_HELD)
         def opened(name: str):

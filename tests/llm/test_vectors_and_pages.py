@@ -128,3 +128,8 @@ def test_every_url_context_has_its_own_count(spark):
     found = url_filter.character_counts(frame).selectExpr("allowed + blocked AS n").toPandas()["n"]
     assert len(found) > 500_000
     assert sorted(found) == sorted([*seen.values(), *whole.values()])
+
+
+def test_archive_folders_can_be_named_as_hadoop_does():
+    assert warc.arrow_address("s3a://bucket/s3a://x") == "s3://bucket/s3a://x"
+    assert warc.arrow_address("file:///s3a") == "file:///s3a" and warc.arrow_address("/tmp/a") == "/tmp/a"
