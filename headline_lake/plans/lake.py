@@ -2,10 +2,11 @@
 
 A lake has a raw root, a trusted root, a state root for the cursor log, a
 quarantine root and a staging root. Trusted writes touch only the
-``(category, y, d)`` partitions that change: their new content is computed from
-the old rows of only those partitions (a partition filter prunes the listing) plus
-the batch, written beside the table, and swapped in (see ``plans/swap.py``), so that
-a write that stops midway can be finished.
+``(category, y, d)`` partitions that change. Partitions that lose rows are written
+anew from their old rows (a partition filter prunes the listing); those that only
+gain rows get files beside the ones they have. All is written beside the table first
+and swapped in (see ``plans/swap.py``), so that a write that stops midway can be
+finished.
 
 Only the partition list and the snapshot list reach the driver; both grow
 with runs and days, not with rows.
@@ -181,9 +182,11 @@ def merge_by_snapshot(
 
     Spark jobs: stage the batch, list its snapshots and partitions, find
     where those snapshots live today (index lookup, then a pruned scan of
-    narrow columns), then write the affected partitions' kept rows plus the
-    batch once and swap them in. A ``stored`` batch comes straight from files and
-    is not staged again.
+    narrow columns), then write the kept rows of those partitions plus the
+    batch once and swap them in. Partitions without rows of these snapshots keep
+    their files, so many small merges cost no more than what they bring and
+    replace. A ``stored`` batch comes straight from
+    files and is not staged again.
     """
     finish_swaps(spark, trusted_root)
     batch = batch.select(*TRUSTED_COLUMNS)
@@ -207,8 +210,7 @@ def merge_by_snapshot(
         complete_snapshot_index(spark, trusted_root, index_root)
     stamps = sorted({stamp for _, stamp in snapshot_list})
     homes = _snapshot_homes(spark, existing, replaced, categories, stamps, index_root)
-    affected = batch_partitions | homes
-    kept = existing.where(partition_filter(sorted(affected, key=str))).join(
+    kept = existing.where(partition_filter(sorted(homes, key=str))).join(
         replaced, ["category", "ingestion_timestamp"], "left_anti"
     )
     if index_root is not None:
@@ -219,7 +221,7 @@ def merge_by_snapshot(
             ),
             index_root,
         )
-    report = swap_partitions(spark, kept.unionByName(staged), trusted_root, affected)
+    report = swap_partitions(spark, kept.unionByName(staged), trusted_root, homes, add=True)
     return {**report, "batch_partitions": batch_partitions}
 
 

@@ -1,8 +1,8 @@
 """Replacing partitions of a stored table so that a stopped write can be finished.
 
 The new content of all partitions that change is first written beside the table,
-under ``<table>_swaps/<id>/new``. Then a plan lists every changed partition with its
-new files. From that moment the swap counts: old files move to ``<id>/old``, new ones
+under ``<table>_swaps/<id>/new``. Then a plan lists every changed partition with the
+files that it has afterwards. From that moment the swap counts: old files move to ``<id>/old``, new ones
 into the table. A write that stops before the plan leaves the table as it was. One that
 stops later is finished by ``finish_swaps``, which moves what has not moved yet.
 
@@ -84,14 +84,17 @@ def swap_partitions(
     by: tuple[str, ...] = TRUSTED_PARTITIONS,
     rebalance: bool = True,
     form: str = "parquet",
+    add: bool = False,
 ) -> dict[str, int]:
     """Make ``rows`` the whole content of the ``changed`` partitions.
 
     Partitions that ``rows`` has beyond these change too, and changed ones without
-    rows end up empty. ``rows`` may be read from the table itself. They are first
+    rows end up empty. With ``add``, those beyond keep the files they have and get
+    their rows beside them. ``rows`` may be read from the table itself. They are first
     rebalanced by partition: adaptive execution then writes a small partition as one
     file and splits a hot one across tasks. Without ``rebalance`` they stay in the
-    tasks they are in. ``form`` is the format of the table's files.
+    tasks they are in, which suits rows that come straight from the table's files.
+    ``form`` is the format of the table's files.
     """
     finish_swaps(spark, root)
     store = Store(spark, root)
@@ -101,7 +104,10 @@ def swap_partitions(
     plan: dict[str, list[str]] = {folder: [] for folder in partition_folders(spark, by, changed)}
     for path in store.found("/".join([f"{swap}/new", *[f"{column}=*" for column in by], "*"])):
         *folders, name = path.split("/")[-len(by) - 1 :]
-        plan.setdefault("/".join(folders), []).append(name)
+        folder = "/".join(folders)
+        if folder not in plan:
+            plan[folder] = store.names(f"{root}/{folder}") if add else []
+        plan[folder].append(name)
     store.write(f"{swap}/plan", json.dumps(plan))
     _finish(store, root, swap)
     store.remove(swap)

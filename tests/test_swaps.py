@@ -66,3 +66,16 @@ def test_stopped_write_is_finished_or_never_happened(spark, lake, monkeypatch, m
     assert table(spark, lake) == new
     assert report["partitions_written"] == 3 and report["partitions_emptied"] == (0 if finished else 2)
     assert not [name for name in Store(spark, lake.trusted).names(lake.trusted) if name[0] in "._"]
+
+
+def test_merge_leaves_files_without_replaced_rows(spark, lake):
+    def files(day):
+        return set(lake_plans.partition_files(spark, lake.trusted).get(("a/b=c %", "2024-03", day), []))
+
+    before, first, second = table(spark, lake), files("01"), files("02")
+    batch = rows(spark, ("s3", "new", "a/b=c %", "01"), ("s3", "new", "a/b=c %", "05"))
+    for name in ("once", "again"):
+        lake_plans.merge_by_snapshot(spark, batch, lake.trusted, lake.staging(name))
+        assert table(spark, lake) == sorted(before + [("s3", "new", "a/b=c %", "01"), ("s3", "new", "a/b=c %", "05")])
+        assert files("02") == second and len(files("05")) == 1
+        assert name == "again" or first < files("01")
