@@ -185,7 +185,7 @@ def merge_by_snapshot(
     narrow columns), then write the kept rows of those partitions plus the
     batch once and swap them in. Partitions without rows of these snapshots keep
     their files, so many small merges cost no more than what they bring and
-    replace. A ``stored`` batch comes straight from
+    replace. Kept rows are not shuffled. A ``stored`` batch comes straight from
     files and is not staged again.
     """
     finish_swaps(spark, trusted_root)
@@ -211,7 +211,7 @@ def merge_by_snapshot(
     stamps = sorted({stamp for _, stamp in snapshot_list})
     homes = _snapshot_homes(spark, existing, replaced, categories, stamps, index_root)
     kept = existing.where(partition_filter(sorted(homes, key=str))).join(
-        replaced, ["category", "ingestion_timestamp"], "left_anti"
+        F.broadcast(replaced), ["category", "ingestion_timestamp"], "left_anti"
     )
     if index_root is not None:
         append_snapshot_index(
@@ -221,7 +221,8 @@ def merge_by_snapshot(
             ),
             index_root,
         )
-    report = swap_partitions(spark, kept.unionByName(staged), trusted_root, homes, add=True)
+    rows = kept.unionByName(staged.hint("rebalance", *TRUSTED_PARTITIONS))
+    report = swap_partitions(spark, rows, trusted_root, homes, rebalance=False, add=True)
     return {**report, "batch_partitions": batch_partitions}
 
 

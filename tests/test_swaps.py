@@ -79,3 +79,17 @@ def test_merge_leaves_files_without_replaced_rows(spark, lake):
         assert table(spark, lake) == sorted(before + [("s3", "new", "a/b=c %", "01"), ("s3", "new", "a/b=c %", "05")])
         assert files("02") == second and len(files("05")) == 1
         assert name == "again" or first < files("01")
+
+
+def test_rows_that_stay_are_not_dealt_out_again(spark, lake, monkeypatch):
+    """Only the batch is shuffled, so a merge costs less where much stays."""
+    swapped = []
+
+    def swap_partitions(session, kept, *args, **settings):
+        swapped.append((kept._jdf.queryExecution().optimizedPlan().toString(), settings.get("rebalance", True)))
+        return swap.swap_partitions(session, kept, *args, **settings)
+
+    monkeypatch.setattr(lake_plans, "swap_partitions", swap_partitions)
+    write(spark, lake, "batch")
+    (plan, rebalance), = swapped
+    assert not rebalance and plan.startswith("Union") and plan.count("RebalancePartitions") == 1
