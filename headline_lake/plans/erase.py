@@ -104,7 +104,7 @@ def erase_outlet(spark: SparkSession, lake: Lake, source_id: str, source_name: s
     runs = holding(read_raw_root(spark, lake.raw))
     if runs:
         lines = erase_from_lines(read_runs(spark, lake.raw, runs), source_id, source_name)
-        swap_partitions(spark, lines, lake.raw, runs, RAW_PARTITIONS, form="text")
+        swap_partitions(spark, lines, lake.raw, runs, RAW_PARTITIONS, rebalance=False, form="text")
 
     bad_runs: set[tuple] = set()
     if path_exists(spark, lake.quarantine):
@@ -122,5 +122,5 @@ def erase_outlet(spark: SparkSession, lake: Lake, source_id: str, source_name: s
     homes = set(map(tuple, trusted.where(theirs()).select(*TRUSTED_PARTITIONS).distinct().collect()))
     if homes:
         kept = trusted.where(partition_filter(sorted(homes, key=str))).where(~theirs())
-        swap_partitions(spark, kept, lake.trusted, homes)
+        swap_partitions(spark, kept, lake.trusted, homes, rebalance=False)
     return {"raw_runs": len(runs), "quarantined_runs": len(bad_runs), "trusted_partitions": len(homes)}

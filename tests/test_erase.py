@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from headline_lake.plans import lake as lake_plans
-from headline_lake.plans import load
+from headline_lake.plans import erase, load, swap
 from headline_lake.plans.erase import cut_articles, erase_outlet
 from headline_lake.schemas import DEFAULT_RUN_TS
 from headline_lake.sources.raw import read_raw_root, write_raw
@@ -68,3 +68,20 @@ def test_nothing_of_the_outlet_is_left_in_any_layer(spark):
     assert set(erase_outlet(spark, lake, "wire", "The Wïre").values()) == {0}
     load.reload_range(spark, lake, *days)
     assert state() == after
+
+
+def test_rows_that_stay_are_not_dealt_out_again(spark, monkeypatch):
+    lake = lake_plans.new_lake(spark, "erase-in-place")
+    line = "{%s, \"data\": {\"articles\": [%s, %s]}}" % (STAMP % 1, article("wire", "W"), article("post", "Post"))
+    write_raw(spark.createDataFrame([("a", "2024-03", "01", "r", line)], LINES), lake.raw)
+    load.reload_range(spark, lake, dt.date(2024, 3, 1), dt.date(2024, 3, 31), DEFAULT_RUN_TS)
+    dealt = {}
+
+    def swap_partitions(session, rows, root, *args, rebalance=True, **settings):
+        dealt[root] = rebalance
+        return swap.swap_partitions(session, rows, root, *args, rebalance=rebalance, **settings)
+
+    monkeypatch.setattr(erase, "swap_partitions", swap_partitions)
+    erase_outlet(spark, lake, "wire", "W")
+    assert dealt == {lake.raw: False, lake.trusted: False}
+    assert [r.source_id for r in read_trusted(spark, lake.trusted).collect()] == ["post"]
