@@ -95,10 +95,11 @@ def process_micro_batch(
     # Only micro-batches that held lines of these snapshots are read again.
     holding = seen.join(snapshots, SNAPSHOT, "left_semi")
     epochs = [row["epoch"] for row in holding.select("epoch").distinct().collect()]
-    batch = rows.where(F.col("epoch").isin(epochs)).join(snapshots, SNAPSHOT, "left_semi")
-    batch = batch.join(_gone(spark, lake, holding), "source", "left_anti")
+    # Lists of snapshots and files go to the rows, which so stay in place and need no copy.
+    batch = rows.where(F.col("epoch").isin(epochs)).join(F.broadcast(snapshots), SNAPSHOT, "left_semi")
+    batch = batch.join(F.broadcast(_gone(spark, lake, holding)), "source", "left_anti")
     report = merge_by_snapshot(
-        spark, batch, lake.trusted, lake.staging(f"merge{epoch}"), snapshots, lake.snapshot_index
+        spark, batch, lake.trusted, lake.staging(f"merge{epoch}"), snapshots, lake.snapshot_index, stored=True
     )
     days = own.groupBy("category").agg(F.max(run_day(F.col("y"), F.col("d"))).alias("day")).collect()
     last_days = {row["category"]: row["day"] for row in days if row["day"] is not None}

@@ -8,6 +8,7 @@ from headline_lake.plans.lake import merge_by_snapshot, new_lake
 from headline_lake.schemas import TRUSTED_SCHEMA
 from headline_lake.sources.cursors import append_cursor_rows, cursor_rows, read_cursor_log
 from headline_lake.sources.raw import write_raw
+from headline_lake.sources.store import Store
 from headline_lake.sources.trusted import read_trusted, write_trusted
 from headline_lake.streaming.stream_load import load_stream
 
@@ -53,6 +54,7 @@ def test_first_stream_fills_an_empty_lake(spark):
     land(spark, lake, [("health", envelope("b"))])
     load_stream(spark, lake, RUN_TS)
     assert titles(spark, lake) == [("health", "b")]
+    assert not [name for name in Store(spark, lake.root).names(f"{lake.root}/staging") if name.startswith("merge")]
 
 
 def test_one_failing_category_keeps_its_cursor(spark, monkeypatch):
