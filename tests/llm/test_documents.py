@@ -172,3 +172,20 @@ def test_toxicity_learns_from_6000_labels(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     assert used == [6000]
+
+
+def test_mix_takes_what_is_due_before_training_ends(spark):
+    """Compared with a walk through each source's words, at one time after another."""
+    texts = [(i, " ".join(["w"] * (i % 7)), "abc"[i % 3]) for i in range(60)]
+    rows = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    positions = [r.position for r in rows]
+    assert positions == sorted(positions, key=lambda at: (at is None, at))
+    for source, slope in zip("abc", (-0.8, 0.0, 0.8)):
+        own = [r for r in rows if r.source == source]
+        uses = sorted((at, r.doc_id, r["size"]) for r in own for at in (r.position, r.again) if at is not None)
+        taken, done = dict.fromkeys((r.doc_id for r in own), 0), 0
+        for at, doc_id, size in uses:
+            assert own[0].target * ((1 - slope) * at + slope * at * at) == pytest.approx(done, abs=1e-6)
+            taken[doc_id] += min(size, int(own[0].target) - done)
+            done += size
+        assert taken == {r.doc_id: r.taken for r in own} and done >= int(own[0].target)
