@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_lake.functions.jsontext import is_json_object, parse_json_column
 from headline_lake.functions.timefmt import run_day
 
-MOST_FIELDS = 100_000
-FIELDS = "path string, type string, day date, occurrences long, lines long"
+FIELDS = "array<struct<path: string, type: string, n: long>>"
 
 
 def json_fields(text: str) -> dict[tuple[str, str], int]:
@@ -37,28 +34,10 @@ def json_fields(text: str) -> dict[tuple[str, str], int]:
     return found
 
 
-def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums over the lines of a task, given out whenever many fields have come up."""
-    sums: dict[tuple, list[int]] = {}
-
-    def rows() -> pd.DataFrame:
-        # Half of a surrogate pair is no valid text, so it becomes a question mark.
-        return pd.DataFrame(
-            [(path.encode("utf-8", "replace").decode(), *key, *n) for (path, *key), n in sums.items()],
-            columns=["path", "type", "day", "occurrences", "lines"],
-        )
-
-    for batch in batches:
-        for text, day in zip(batch["value"], batch["day"]):
-            for (path, kind), n in json_fields(text).items():
-                known = sums.setdefault((path, kind, day), [0, 0])
-                known[0] += n
-                known[1] += 1
-            if len(sums) > MOST_FIELDS:
-                yield rows()
-                sums.clear()
-    if sums:
-        yield rows()
+def _fields(text: str) -> list[tuple[str, str, int]]:
+    """The ``FIELDS`` of one line."""
+    # Half of a surrogate pair is no valid text, so it becomes a question mark.
+    return [(path.encode("utf-8", "replace").decode(), kind, n) for (path, kind), n in json_fields(text).items()]
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -74,12 +53,14 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_json_column(lines.select("value", run_day(F.col("y"), F.col("d")).alias("day")), "value", "parsed")
     objects = parsed.where(is_json_object(F.col("value"), F.col("parsed"))).select("value", "day")
+    # Without Arrow, Python holds a hundred lines at a time and not 64 MB of them.
+    fields = F.udf(_fields, FIELDS, useArrow=False)
     return (
-        objects.mapInPandas(_profile, FIELDS)
+        objects.select("day", F.inline(fields("value")))
         .groupBy("path", "type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("lines").alias("lines"),
+            F.sum("n").alias("occurrences"),
+            F.count("*").alias("lines"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )

@@ -55,3 +55,12 @@ def test_fields_are_counted_by_path_and_type(spark):
     }
     assert field_profile(lines.limit(0)).count() == 0
     assert isinstance(field_profile(lines).first().first_day, dt.date)
+
+
+def test_long_lines_reach_python_few_at_a_time(spark):
+    """Arrow would collect up to 64 MB of lines for every task."""
+    lines = spark.createDataFrame([("health", "2024-03", "01", "1", '{"a":1}')], LINES)
+    profile = field_profile(lines)
+    assert profile.count() == 1
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan and "ArrowEvalPython" not in plan
