@@ -20,9 +20,10 @@ SPANS = 4
 
 
 def _runs(articles: DataFrame, window: int) -> DataFrame:
-    """The runs of each set of terms: ``terms``, ``start``, ``end`` and ``id``.
+    """The runs of each set of terms: ``terms``, ``start``, ``end`` and a number, ``id``.
 
-    Only the different times at which a set was seen are put in order.
+    Only the different times at which a set was seen are put in order. The numbers
+    hold once the runs are saved.
     """
     by_time = Window.partitionBy("terms").orderBy("seen")
     times = articles.where(F.size("terms") > 0).select("terms", "seen").distinct()
@@ -30,11 +31,20 @@ def _runs(articles: DataFrame, window: int) -> DataFrame:
     numbered = times.withColumn("new", F.coalesce(gap > window, F.lit(True)).cast("int"))
     numbered = numbered.withColumn("run", F.sum("new").over(by_time))
     runs = numbered.groupBy("terms", "run").agg(F.min("seen").alias("start"), F.max("seen").alias("end"))
-    name = F.concat_ws(" ", F.col("start").cast("string"), F.array_join("terms", " "))
-    return runs.select("terms", "start", "end", F.sha2(name, 256).alias("id"))
+    return runs.select("terms", "start", "end", F.monotonically_increasing_id().alias("id"))
 
 
-def _keys(runs: DataFrame, window: int, alike: float) -> DataFrame:
+def _signs(runs: DataFrame) -> DataFrame:
+    """What runs are compared by: ``id`` and ``sign``, with the run's ``start``, its
+    ``end`` and its ``terms`` as numbers, the rarest first."""
+    terms = runs.select("id", F.explode("terms").alias("term"))
+    common = terms.groupBy("term").agg(F.count("*").alias("n"))
+    common = durable(common.withColumn("number", F.monotonically_increasing_id()))
+    ranked = terms.join(common, "term").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "number"))).alias("rare"))
+    return runs.join(ranked, "id").select("id", F.struct(F.col("rare.number").alias("terms"), "start", "end").alias("sign"))
+
+
+def _keys(signs: DataFrame, window: int, alike: float) -> DataFrame:
     """Keys that linked runs share: a rare term and a span of time.
 
     Of two sets that are ``alike``, each has a term of the other among its rarest,
@@ -42,17 +52,14 @@ def _keys(runs: DataFrame, window: int, alike: float) -> DataFrame:
     windows long, and a run has those that it touches when it is widened by half a
     window on either side.
     """
-    terms = runs.select("id", F.explode("terms").alias("term"))
-    common = terms.groupBy("term").agg(F.count("*").alias("n"))
-    ranked = terms.join(common, "term").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "term"))).alias("rare"))
-    size = F.size("rare")
-    rarest = F.slice("rare", F.lit(1), size - F.ceil(size * alike - 1e-9).cast("int") + 1)
-    first, last = (F.floor(at / (SPANS * window)) for at in (F.col("start") - window / 2, F.col("end") + window / 2))
+    size = F.size("sign.terms")
+    rarest = F.slice("sign.terms", F.lit(1), size - F.ceil(size * alike - 1e-9).cast("int") + 1)
+    ends = (F.col("sign.start") - window / 2, F.col("sign.end") + window / 2)
+    first, last = (F.floor(at / (SPANS * window)) for at in ends)
     return (
-        runs.join(ranked, "id")
-        .select("id", F.struct("terms", "start", "end").alias("sign"), F.explode(rarest["term"]).alias("term"), first.alias("first"), last.alias("last"))
-        .select(F.explode(F.sequence("first", "last")).alias("span"), "term", "id", "sign")
-        .select(F.struct("term", "span").alias("key"), "id", "sign")
+        signs.select("id", F.explode(rarest).alias("term"), first.alias("first"), last.alias("last"))
+        .select(F.explode(F.sequence("first", "last")).alias("span"), "term", "id")
+        .select(F.struct("term", "span").alias("key"), "id")
     )
 
 
@@ -78,12 +85,15 @@ def group_stories(trusted: DataFrame, hours: int = 72, alike: float = 0.6) -> Da
         near = (a["start"] - b["end"] <= window) & (b["start"] - a["end"] <= window)
         return near & (shared >= either * alike - 1e-9)
 
-    groups = link_by_keys(_keys(runs, window, alike), close)
+    signs = durable(_signs(runs))
+    groups = link_by_keys(_keys(signs, window, alike), close, signs=signs)
     grouped = runs.join(groups, "id", "left").select(
         F.col("terms").alias("words"), "start", "end", F.coalesce("component", "id").alias("story")
     )
     in_run = (F.col("terms") == F.col("words")) & F.col("seen").between(F.col("start"), F.col("end"))
-    placed = articles.join(grouped, in_run, "left").select("url", "seen", F.coalesce("story", "url").alias("story"))
+    # Articles without terms are named by their url, after a sign that no number has.
+    story = F.coalesce(F.col("story").cast("string"), F.concat(F.lit("-"), "url"))
+    placed = articles.join(grouped, in_run, "left").select("url", "seen", story.alias("story"))
     placed = durable(placed)
     outlets = (
         trusted.select("url", "source_name")

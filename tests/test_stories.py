@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from headline_lake.operators import stories
 from headline_lake.operators.stories import group_stories
 
 START = dt.datetime(2024, 3, 1)
@@ -44,3 +45,21 @@ def test_stories_match_all_pairs(spark):
     found = [tuple(r) for r in group_stories(trusted).collect()]
     assert len(found) == len(articles) and set(found) == expected
     assert group_stories(trusted.limit(0)).count() == 0
+
+
+def test_keys_of_stories_carry_no_texts(spark, monkeypatch):
+    """Every run has many keys, so what goes along with each of them must be short."""
+    kinds = []
+
+    def link_by_keys(keyed, *rest, **others):
+        kinds.append(keyed.schema.simpleString())
+        return link(keyed, *rest, **others)
+
+    link = stories.link_by_keys
+    monkeypatch.setattr(stories, "link_by_keys", link_by_keys)
+    trusted = spark.createDataFrame(
+        [(u, t, t, "2024-03-01 00:00:00+00:00", "s", "health") for u, t in (("7", "Storm hits"), ("-0", " - "), ("0", "storm, hits!"))],
+        "url string, title string, publishedAt string, ingestion_timestamp string, source_name string, category string",
+    )
+    assert {(r.url, r.story_url) for r in group_stories(trusted).collect()} == {("7", "0"), ("-0", "-0"), ("0", "0")}
+    assert kinds == ["struct<key:struct<term:bigint,span:bigint>,id:bigint>"]
