@@ -189,3 +189,22 @@ def test_mix_takes_what_is_due_before_training_ends(spark):
             taken[doc_id] += min(size, int(own[0].target) - done)
             done += size
         assert taken == {r.doc_id: r.taken for r in own} and done >= int(own[0].target)
+
+
+def test_only_lines_of_like_length_are_compared_by_text(spark, monkeypatch):
+    """The made-up lines share all their words, so only their lengths tell them apart."""
+    seen = []
+
+    def link_by_keys(keyed, close, confirm, signs):
+        def recorded(pairs):
+            seen.append(pairs.count())
+            return confirm(pairs)
+
+        return link(keyed, close, recorded, signs)
+
+    link = line_dedup.link_by_keys
+    monkeypatch.setattr(line_dedup, "link_by_keys", link_by_keys)
+    lines = [" ".join([prose(9, 12)] * n) for n in (1, 2, 4, 8)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[0] + " x"])), "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.repeated_lines(docs).collect()] == [4]
+    assert sum(seen) == 1
