@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 from headline_lake.llm import line_dedup, mixing, url_filter
+from headline_lake.operators import links
 from tests.llm.test_documents import prose
 
 INTERNAL = ["place", "goal", "_source", "_order", "_slice", "_use", "_id", "_hash", "_dropped", "_url", "size", "id"]
@@ -48,3 +49,20 @@ def test_pipeline_returns_tokens_in_training_order(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, str(tmp_path))
     assert [r.doc_id for r in found] == [r.doc_id for r in docs.collect()]
+
+
+def test_near_duplicates_are_found_without_broadcasting_keys(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def durable(df):
+        kept = df.checkpoint()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(links, "durable", durable)
+    rows = spark.createDataFrame([(i, prose(i // 2)) for i in range(40)], "doc_id long, text string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 40, 2))
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
